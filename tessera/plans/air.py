@@ -219,3 +219,74 @@ def air_co_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def air_station_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of missing values per station and measure after cleaning."""
     return summaries.missing_rates(cleaned(spark, folder), "station", MEASURES)
+
+
+# Reference SQL (DuckDB dialect) for the air jobs, for comparison in tests.
+_CLEANED_READINGS_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM air_readings),
+typed AS (
+  SELECT reading_id, station, CAST(try_strptime(Date, '%m/%d/%Y') AS DATE) AS Date, Time,
+         nullif(CO_GT, -200) AS CO_GT, nullif(PT08_S1_CO, -200) AS CO, nullif(NMHC_GT, -200) AS NMHC_GT,
+         nullif(C6H6_GT, -200) AS Benzene, nullif(PT08_S2_NMHC, -200) AS NMHC, nullif(NOx_GT, -200) AS NOx_GT,
+         nullif(PT08_S3_NOx, -200) AS NOx, nullif(NO2_GT, -200) AS NO2_GT, nullif(PT08_S4_NO2, -200) AS NO2,
+         nullif(PT08_S5_O3, -200) AS O3, nullif(T, -200) AS Temperature, nullif(RH, -200) AS Rel_Humid,
+         nullif(AH, -200) AS Abs_Humid, note
+  FROM raw
+),
+cleaned AS (
+  SELECT *,
+         CASE WHEN Date IS NULL THEN NULL WHEN dayofweek(Date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS Day_Type,
+         CASE WHEN try_strptime(Time, '%H:%M:%S') IS NULL THEN NULL
+              WHEN Time >= '12:00:00' THEN 'PM' ELSE 'AM' END AS Time_Type,
+         monthname(Date) AS Month_Name,
+         CASE WHEN month(Date) IN (12, 1, 2) THEN 'Winter' WHEN month(Date) IN (3, 4, 5) THEN 'Spring'
+              WHEN month(Date) IN (6, 7, 8) THEN 'Summer' WHEN month(Date) IN (9, 10, 11) THEN 'Fall' END AS Season
+  FROM typed
+)
+"""
+
+AIR_CLEAN_SQL = _CLEANED_READINGS_SQL + "SELECT * FROM cleaned"
+
+AIR_CHECK_FLAGS_SQL = _CLEANED_READINGS_SQL + """
+SELECT reading_id,
+       O3 >= 1300 AS Interval_Check_O3,
+       Benzene BETWEEN 9 AND 12 AS Interval_Check_Benzene,
+       CASE WHEN Season IS NULL THEN NULL ELSE Season IN ('Fall', 'Winter') END AS Levels_Check_Season,
+       CASE WHEN Time_Type IS NULL THEN NULL ELSE Time_Type = 'AM' END AS Levels_Check_Time_Type,
+       NMHC_GT IS NULL OR isnan(NMHC_GT) AS Missing_Check_NMHC_GT,
+       Date IS NULL AS Missing_Check_Date,
+       Benzene IS NULL OR isnan(Benzene) AS Missing_Check_Benzene
+FROM cleaned
+"""
+
+AIR_MIN_MAX_BY_SEASON_SQL = _CLEANED_READINGS_SQL + """
+SELECT Season, min(NMHC) AS min_NMHC, max(NMHC) AS max_NMHC FROM cleaned GROUP BY Season
+"""
+
+AIR_MIN_MAX_ALL_BY_TIME_TYPE_SQL = _CLEANED_READINGS_SQL + "SELECT Time_Type, " + ", ".join(
+    [f"min({m}) AS min_{m}" for m in MEASURES] + [f"max({m}) AS max_{m}" for m in MEASURES]
+) + " FROM cleaned GROUP BY Time_Type"
+
+AIR_SEASON_TIME_COUNTS_SQL = _CLEANED_READINGS_SQL + """
+SELECT Season, Time_Type, count(*) AS count FROM cleaned GROUP BY Season, Time_Type
+"""
+
+AIR_BENZENE_PROFILE_SQL = _CLEANED_READINGS_SQL + """
+SELECT Season, Day_Type, count(Benzene) AS count, avg(Benzene) AS mean, stddev_samp(Benzene) AS std,
+       min(Benzene) AS min, quantile_cont(Benzene, 0.25) AS q25, quantile_cont(Benzene, 0.5) AS q50,
+       quantile_cont(Benzene, 0.75) AS q75, max(Benzene) AS max
+FROM cleaned GROUP BY Season, Day_Type
+"""
+
+AIR_STATION_MONTH_MEANS_SQL = _CLEANED_READINGS_SQL + """
+SELECT station, Month_Name, CAST(month(min(Date)) AS INTEGER) AS month_rank, count(*) AS readings,
+       avg(CO_GT) AS mean_CO_GT, avg(NO2_GT) AS mean_NO2_GT, avg(Benzene) AS mean_Benzene,
+       sum(Benzene) AS sum_Benzene
+FROM cleaned GROUP BY station, Month_Name
+"""
+
+AIR_STATION_MISSING_RATES_SQL = _CLEANED_READINGS_SQL + " UNION ALL ".join(
+    f"""SELECT station, '{m}' AS measure, count(*) AS readings, count(*) - count({m}) AS missing,
+        (count(*) - count({m}))::DOUBLE / count(*) AS missing_share FROM cleaned GROUP BY station"""
+    for m in MEASURES
+)

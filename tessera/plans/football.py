@@ -148,3 +148,37 @@ s AS (SELECT count(*) AS n, median(x) AS median, avg(CASE WHEN x > 300 THEN 1.0
              avg(CASE WHEN x <= 300 THEN 1.0 ELSE 0.0 END) AS p_le FROM g)
 SELECT n, median, p_above, p_below, CASE WHEN 300 > median THEN 2 * p_ge ELSE 2 * p_le END AS p_two_sided FROM s
 """
+
+QB_TD_INT_LEADERBOARD_IEEE_SQL = f"""
+WITH t AS (
+  SELECT player_display_name, season, {_QB_TOTALS},
+         CASE WHEN sum(attempts) = 0 THEN (CASE WHEN sum(completions) > 0 THEN 'Infinity'::DOUBLE
+                                                WHEN sum(completions) < 0 THEN '-Infinity'::DOUBLE END)
+              ELSE sum(completions) / sum(attempts) END AS completion_percentage,
+         CASE WHEN sum(interceptions) = 0 THEN (CASE WHEN sum(passing_tds) > 0 THEN 'Infinity'::DOUBLE
+                                                     WHEN sum(passing_tds) < 0 THEN '-Infinity'::DOUBLE END)
+              ELSE sum(passing_tds) / sum(interceptions) END AS td_int_ratio
+  FROM player_weeks WHERE {_QB_FILTER}
+  GROUP BY player_display_name, season
+)
+SELECT *, CAST(row_number() OVER (ORDER BY td_int_ratio DESC NULLS LAST, player_display_name, season) AS INTEGER) AS rank
+FROM t WHERE sum_attempts >= 50
+ORDER BY rank LIMIT 40
+"""
+
+GAME_DESCRIBE_BY_SEASON_SQL = " UNION ALL ".join(
+    f"""SELECT season, '{m}' AS measure, count({m}) AS count, avg({m}) AS mean, stddev_samp({m}) AS std,
+        min({m}) AS min, quantile_cont({m}, 0.25) AS q25, quantile_cont({m}, 0.5) AS q50,
+        quantile_cont({m}, 0.75) AS q75, max({m}) AS max FROM game_scores GROUP BY season"""
+    for m in GAME_MEASURES
+)
+
+GAME_MARGIN_PIVOT_SQL = """
+WITH s AS (SELECT DISTINCT surface FROM game_scores WHERE surface IS NOT NULL),
+r AS (SELECT DISTINCT roof FROM game_scores WHERE roof IS NOT NULL),
+g AS (SELECT surface, roof, avg(HminusAScore) AS mean, median(HminusAScore::DOUBLE) AS median,
+             stddev_samp(HminusAScore) AS std
+      FROM game_scores WHERE surface IS NOT NULL AND roof IS NOT NULL GROUP BY surface, roof)
+SELECT s.surface, r.roof, g.mean, g.median, g.std
+FROM s CROSS JOIN r LEFT JOIN g ON g.surface = s.surface AND g.roof = r.roof
+"""

@@ -102,3 +102,81 @@ SELECT school, regr_count(G3, G1) AS n,
        CASE WHEN regr_sxx(G3, G1) > 0 THEN regr_intercept(G3, G1) END AS intercept
 FROM students WHERE school IS NOT NULL GROUP BY school
 """
+
+STUDENT_CROSSTAB_THREE_WAY_SQL = """
+WITH s AS (SELECT school, sex, internet FROM students
+           WHERE school IS NOT NULL AND sex IS NOT NULL AND internet IS NOT NULL),
+p AS (SELECT DISTINCT school, sex FROM s), i AS (SELECT DISTINCT internet FROM s),
+c AS (SELECT school, sex, internet, count(*) AS n FROM s GROUP BY ALL)
+SELECT p.school, p.sex, i.internet, coalesce(c.n, 0) AS count
+FROM p CROSS JOIN i LEFT JOIN c ON c.school = p.school AND c.sex = p.sex AND c.internet = i.internet
+UNION ALL SELECT school, sex, 'All', count(*) FROM s GROUP BY school, sex
+UNION ALL SELECT 'All', 'All', internet, count(*) FROM s GROUP BY internet
+UNION ALL SELECT 'All', 'All', 'All', count(*) FROM s
+"""
+
+STUDENT_CONDITIONAL_CROSSTAB_SQL = """
+WITH s AS (SELECT sex, romantic FROM students
+           WHERE activities = 'yes' AND sex IS NOT NULL AND romantic IS NOT NULL),
+a AS (SELECT DISTINCT sex FROM s), r AS (SELECT DISTINCT romantic FROM s),
+c AS (SELECT sex, romantic, count(*) AS n FROM s GROUP BY ALL)
+SELECT a.sex, r.romantic, coalesce(c.n, 0) AS count
+FROM a CROSS JOIN r LEFT JOIN c ON c.sex = a.sex AND c.romantic = r.romantic
+UNION ALL SELECT sex, 'All', count(*) FROM s GROUP BY sex
+UNION ALL SELECT 'All', romantic, count(*) FROM s GROUP BY romantic
+UNION ALL SELECT 'All', 'All', count(*) FROM s
+"""
+
+STUDENT_GRADE_DESCRIBE_BY_GROUP_SQL = """
+SELECT school, sex, count(G3) AS count, avg(G3) AS mean, stddev_samp(G3) AS std, min(G3)::DOUBLE AS min,
+       quantile_cont(G3, 0.25) AS q25, quantile_cont(G3, 0.5) AS q50, quantile_cont(G3, 0.75) AS q75,
+       max(G3)::DOUBLE AS max
+FROM students WHERE school IS NOT NULL AND sex IS NOT NULL GROUP BY school, sex
+"""
+
+STUDENT_GRADE_CORRELATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS x, '{b}' AS y,
+        CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+             THEN {"1.0" if a == b else f"greatest(-1.0, least(1.0, corr({b}, {a})))"} END AS r
+        FROM students"""
+    for a in NUMERIC for b in NUMERIC
+)
+
+STUDENT_ABSENCE_HISTOGRAM_SQL = """
+WITH b AS (SELECT min(absences)::DOUBLE AS lo, max(absences)::DOUBLE AS hi FROM students),
+e AS (SELECT k AS bin, lo + (k - 1) * (hi - lo) / 10 AS lower, lo + k * (hi - lo) / 10 AS upper
+      FROM b, range(1, 11) t(k)),
+sc AS (SELECT DISTINCT school FROM students WHERE school IS NOT NULL),
+v AS (SELECT school, absences::DOUBLE AS x FROM students WHERE school IS NOT NULL AND absences IS NOT NULL)
+SELECT sc.school, CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
+       (SELECT count(*) FROM v, b WHERE v.school = sc.school AND
+          CASE WHEN b.hi = b.lo THEN e.bin = 1
+               WHEN e.bin = 10 THEN v.x >= e.lower AND v.x <= b.hi
+               ELSE v.x >= e.lower AND v.x < e.upper END) AS count
+FROM sc CROSS JOIN e
+"""
+
+STUDENT_ABSENCE_BOX_STATS_SQL = """
+WITH q AS (SELECT school, quantile_cont(absences, 0.25) AS q1, quantile_cont(absences, 0.5) AS median,
+                  quantile_cont(absences, 0.75) AS q3
+           FROM students WHERE school IS NOT NULL AND absences IS NOT NULL GROUP BY school),
+j AS (SELECT s.school, s.absences::DOUBLE AS x, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr
+      FROM students s JOIN q ON s.school = q.school WHERE s.absences IS NOT NULL)
+SELECT school, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3, any_value(iqr) AS iqr,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * iqr) AS lower_whisker,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * iqr) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - 1.5 * iqr OR x > q3 + 1.5 * iqr) AS n_outliers
+FROM j GROUP BY school
+"""
+
+STUDENT_GRADE_DENSITY_SQL = """
+WITH v AS (SELECT school, G3::DOUBLE AS x FROM students WHERE school IS NOT NULL AND G3 IS NOT NULL),
+st AS (SELECT school, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h,
+              min(x) - (max(x) - min(x)) / 2 AS lo, max(x) + (max(x) - min(x)) / 2 AS hi
+       FROM v GROUP BY school HAVING max(x) > min(x)),
+g AS (SELECT school, n, h, CAST(k AS INTEGER) AS k, lo + k * (hi - lo) / 999 AS gx FROM st, range(0, 1000) t(k))
+SELECT g.school, g.k, g.gx AS x,
+       sum(exp(-0.5 * pow((g.gx - v.x) / g.h, 2)) / sqrt(2 * pi())) / (any_value(g.n) * any_value(g.h)) AS density
+FROM g JOIN v ON g.school = v.school
+GROUP BY g.school, g.k, g.gx
+"""
