@@ -290,3 +290,41 @@ AIR_STATION_MISSING_RATES_SQL = _CLEANED_READINGS_SQL + " UNION ALL ".join(
         (count(*) - count({m}))::DOUBLE / count(*) AS missing_share FROM cleaned GROUP BY station"""
     for m in MEASURES
 )
+
+
+# ----------------------------------------------------------------- stream
+
+
+def clean_stream(spark: SparkSession, source: str, glob: str | None = "air_readings.parquet",
+                 max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The feed read as a stream, de-duplicated on reading_id, cleaned and checked.
+
+    De-duplication keeps every reading_id seen so far in the query's state,
+    so a re-sent copy arriving in any later batch adds nothing, and late rows
+    are kept however late they are. Use the RocksDB state store provider when
+    the number of distinct ids is large.
+    """
+    from tessera.streaming import streams
+
+    raw = streams.parquet_stream(spark, source, RAW_SCHEMA, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    return standard_checks(clean_columns(raw.dropDuplicates(["reading_id"]))).df
+
+
+def run_clean_stream(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
+                     max_files_per_trigger: int | None = 1) -> None:
+    """Process every file that has arrived into the append-only sink ``out``, then stop.
+
+    Run it again with the same ``checkpoint`` after new files arrive, or after
+    a stop at any point: the checkpoint resumes it without loss or repeats.
+    """
+    from tessera.streaming import streams
+
+    stream = clean_stream(spark, source, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    streams.append_until_done(stream, out, checkpoint)
+
+
+def air_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed cleaned and checked as a stream; returns the sink's rows once all has arrived."""
+    work = run_dir(spark, "air_stream_clean")
+    run_clean_stream(spark, folder, f"{work}/rows", f"{work}/checkpoint", glob="air_readings.parquet")
+    return spark.read.parquet(f"{work}/rows")

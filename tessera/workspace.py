@@ -26,3 +26,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, spark: SparkSession, job: str):
+    """Write ``df`` as Parquet under the shared folder and return the written table.
+
+    Later stages read the files rather than recomputing the lineage, and a
+    lost executor costs only re-reading the files, not redoing the upstream
+    shuffles. Use it where one prepared table feeds many aggregations.
+    """
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
