@@ -4,7 +4,9 @@ Writing produces a folder of part files with one header row each and no index
 column. The options make the round trip exact: quotes are doubled rather than
 backslash-escaped, leading and trailing spaces are kept, and reading allows
 quoted values that span lines, so long free text with any characters
-survives. NULL is written as an empty field and an empty string as ``""``.
+survives. NULL is written as an empty field and an empty string as ``""``;
+on reading both come back as NULL, since Spark's reader maps an empty quoted
+field to its null marker too. Use Parquet where empty strings must survive.
 """
 
 from __future__ import annotations
