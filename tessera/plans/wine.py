@@ -34,6 +34,7 @@ from tessera.operators.features import Standardizer, interaction_terms, polynomi
 from tessera.operators.relational import union_tagged
 from tessera.operators.sampling import assign_folds, stratified_split, with_row_identity
 from tessera.sources.tables import load_table
+from tessera.plans.memo import remember
 from tessera.workspace import materialize
 
 SEED = 44
@@ -89,6 +90,16 @@ class Prepared:
 
     table: DataFrame
     scaler: Standardizer
+    folder: str = ""
+    results: dict = None
+
+    def once(self, step: str, compute):
+        """Run a search once for this prepared table and keep its result."""
+        if self.results is None:
+            self.results = {}
+        if step not in self.results:
+            self.results[step] = compute()
+        return self.results[step]
 
     def z(self, name: str) -> Column:
         return F.col(f"z_{name}")
@@ -103,6 +114,11 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, folder: str, task: str) -> Prepared:
+    """The prepared table for ``task``, built once per application and folder."""
+    return remember(spark, folder, f"wine_{task}", lambda: _prepare(spark, folder, task))
+
+
+def _prepare(spark: SparkSession, folder: str, task: str) -> Prepared:
     """Split, z-score (training statistics) and assign 5 training folds.
 
     Regression folds are plain (sizes within one); colour folds keep each
@@ -117,7 +133,7 @@ def prepare(spark: SparkSession, folder: str, task: str) -> Prepared:
     train = assign_folds(scored.filter(F.col("split") == "train"), FOLDS, SEED, ROW_KEYS, strata=strata)
     test = scored.filter(F.col("split") == "test").withColumn("fold", F.lit(-1))
     table = materialize(train.unionByName(test), spark, f"wine_{task}")
-    return Prepared(table, scaler)
+    return Prepared(table, scaler, folder)
 
 
 # ------------------------------------------------------------ feature sets
@@ -165,7 +181,11 @@ def _all_train_moments(p: Prepared, features: list[Column]) -> gram.Moments:
     return gram.moments_by_group(p.train, features, F.col("alcohol"))[None]
 
 
-def alcohol_feature_set_results(p: Prepared) -> list[dict]:
+def alcohol_feature_set_results(p: Prepared):
+    return p.once("alcohol_feature_set_results", lambda: _alcohol_feature_set_results(p))
+
+
+def _alcohol_feature_set_results(p: Prepared) -> list[dict]:
     out = []
     for name, feats in feature_sets(p, "regression").items():
         pairs = _fold_moments(p, feats)
@@ -218,6 +238,10 @@ def _refit_on_path(full: gram.Moments, alphas: np.ndarray, l1_ratio: float, upto
 
 
 def lasso_results(p: Prepared):
+    return p.once("lasso_results", lambda: _lasso_results(p))
+
+
+def _lasso_results(p: Prepared):
     feats = [p.z(c) for c in LASSO_FEATURES]
     pairs = _fold_moments(p, feats)
     full = _all_train_moments(p, feats)
@@ -248,6 +272,10 @@ def wine_alcohol_lasso_path(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_results(p: Prepared):
+    return p.once("ridge_results", lambda: _ridge_results(p))
+
+
+def _ridge_results(p: Prepared):
     feats = [p.z(c) for c in RIDGE_FEATURES]
     pairs = _fold_moments(p, feats)
     cv = [float(np.mean([gram.ridge(tr, a).mse(va) for _, tr, va in pairs])) for a in RIDGE_ALPHAS]
@@ -267,6 +295,10 @@ def wine_alcohol_ridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enet_results(p: Prepared):
+    return p.once("enet_results", lambda: _enet_results(p))
+
+
+def _enet_results(p: Prepared):
     feats = [p.z(c) for c in ENET_FEATURES]
     pairs = _fold_moments(p, feats)
     full = _all_train_moments(p, feats)
@@ -315,6 +347,10 @@ def _search(est, grid_points, param_maps, data: DataFrame, evaluator, tie_key):
 
 
 def tree_regression_results(p: Prepared):
+    return p.once("tree_regression_results", lambda: _tree_regression_results(p))
+
+
+def _tree_regression_results(p: Prepared):
     data = _assembled(p, TREE_FEATURES)
     est = DecisionTreeRegressor(featuresCol="features", labelCol="alcohol", seed=SEED)
     points = [(d, m) for d in TREE_DEPTHS for m in TREE_LEAVES]
@@ -343,6 +379,10 @@ def _simpler(pt):
 
 
 def forest_regression_results(p: Prepared):
+    return p.once("forest_regression_results", lambda: _forest_regression_results(p))
+
+
+def _forest_regression_results(p: Prepared):
     data = _assembled(p, ALCOHOL_FOREST_FEATURES)
     est = RandomForestRegressor(featuresCol="features", labelCol="alcohol", numTrees=FOREST_TREES, seed=SEED)
     points = _forest_points()
@@ -420,7 +460,11 @@ def _logistic_grid(p: Prepared, feats: list[Column], penalties: list[tuple[float
     return out
 
 
-def colour_feature_set_results(p: Prepared) -> list[dict]:
+def colour_feature_set_results(p: Prepared):
+    return p.once("colour_feature_set_results", lambda: _colour_feature_set_results(p))
+
+
+def _colour_feature_set_results(p: Prepared) -> list[dict]:
     out = []
     for name, feats in feature_sets(p, "colour").items():
         (tr, cv, coef), = _logistic_grid(p, feats, [(0.0, 0.0)])
@@ -446,6 +490,11 @@ def _colour_test_scores(p: Prepared, prob: Column) -> tuple[float, float]:
 
 
 def _penalised_logistic(p: Prepared, names: list[str], cs: np.ndarray, ratios: list[float]):
+    key = f"logistic_{'_'.join(names)}_{len(cs)}_{'_'.join(map(str, ratios))}"
+    return p.once(key, lambda: _penalised_logistic_fit(p, names, cs, ratios))
+
+
+def _penalised_logistic_fit(p: Prepared, names: list[str], cs: np.ndarray, ratios: list[float]):
     feats = [p.z(n) for n in names]
     points = [(c, r) for r in ratios for c in cs]
     res = _logistic_grid(p, feats, [(r / c, (1 - r) / c) for c, r in points])
@@ -482,6 +531,10 @@ def wine_color_logistic_elastic_net(spark: SparkSession, folder: str) -> DataFra
 
 
 def tree_colour_results(p: Prepared):
+    return p.once("tree_colour_results", lambda: _tree_colour_results(p))
+
+
+def _tree_colour_results(p: Prepared):
     data = _assembled(p, TREE_FEATURES)
     est = DecisionTreeClassifier(featuresCol="features", labelCol="type_num", impurity="gini", seed=SEED)
     points = [(d, m) for d in TREE_DEPTHS for m in TREE_LEAVES]
@@ -500,6 +553,10 @@ def wine_color_tree_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_colour_results(p: Prepared):
+    return p.once("forest_colour_results", lambda: _forest_colour_results(p))
+
+
+def _forest_colour_results(p: Prepared):
     data = _assembled(p, COLOUR_FOREST_FEATURES)
     est = RandomForestClassifier(featuresCol="features", labelCol="type_num", numTrees=FOREST_TREES, seed=SEED)
     points = _forest_points()
