@@ -7,7 +7,7 @@ schema before any row is read: checking reads only ``df.schema``.
 
 By default a bad argument raises :class:`CheckError`. With ``on_error="warn"``
 the check instead warns and returns the table unchanged (summaries return
-``None``), which suits exploratory notebooks.
+``None``), which suits exploratory sessions.
 """
 
 from __future__ import annotations

@@ -23,4 +23,4 @@ def remember(spark: SparkSession, folder: str, step: str, compute: Callable[[],
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), step)
     if key not in _RESULTS:
         _RESULTS[key] = compute()
-    return _RESULTS[key]  # type: ignore[return-value]
+    return _RESULTS[key]
