@@ -16,6 +16,7 @@ from tessera.functions import scalars as S
 from tessera.names import col
 from tessera.operators import distributions, summaries
 from tessera.operators.checks import DataCheck
+from tessera.operators.cleaning import replace_sentinel
 from tessera.operators.relational import drop_copies
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import table_path
@@ -88,8 +89,7 @@ def clean_columns(raw: DataFrame) -> DataFrame:
     Stateless, so it serves both batch tables and streams.
     """
     renamed = raw.withColumnsRenamed(MEASURE_RENAMES)
-    measures = {m: S.sentinel_to_null(col(m), NO_VALUE) for m in MEASURES}
-    typed = renamed.withColumns(measures).withColumn("Date", S.parse_date(col("Date")))
+    typed = replace_sentinel(renamed, MEASURES, NO_VALUE).withColumn("Date", S.parse_date(col("Date")))
     cal = typed.withColumns({
         "Day_Type": S.day_type(col("Date")),
         "Time_Type": S.time_type(col("Time")),

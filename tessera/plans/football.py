@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import divide
 from tessera.operators import summaries
+from tessera.operators.cleaning import exclude_levels
 from tessera.operators.summaries import grouped_totals, top_k
 from tessera.sources.tables import load_table
 
@@ -80,7 +81,7 @@ def qb_passing_yards_tail(spark: SparkSession, folder: str, value: float = 300.0
 def game_regular_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Regular-season games with the week label as a number (NULL week kept)."""
     games = load_table(spark, folder, "game_scores")
-    regular = games.filter(F.coalesce(~F.col("week").isin(PLAYOFF_WEEKS), F.lit(True)))
+    regular = exclude_levels(games, "week", PLAYOFF_WEEKS)
     return regular.select("game_id", "season", F.expr("try_cast(week AS INT)").alias("week_num"),
                           "homeTeam", "awayTeam", "HFinal", "AFinal")
 

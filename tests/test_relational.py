@@ -49,3 +49,12 @@ def test_union_tagged_stacks_by_name_and_keeps_duplicates(spark):
 def test_drop_copies_keeps_one_row_per_key(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, v string")
     assert R.drop_copies(df, ["id"]).count() == 2
+
+
+def test_exclude_levels_keeps_missing_values(spark):
+    from tessera.operators.cleaning import exclude_levels, replace_sentinel
+
+    df = spark.createDataFrame([("1",), ("WildCard",), (None,), ("SuperBowl",)], "week string")
+    assert sorted(r[0] or "" for r in exclude_levels(df, "week", ["WildCard", "SuperBowl"]).collect()) == ["", "1"]
+    s = spark.createDataFrame([(-200.0, 1.0), (3.0, -200.0)], "a double, b double")
+    assert [tuple(r) for r in replace_sentinel(s, ["a", "b"], -200).collect()] == [(None, 1.0), (3.0, None)]

@@ -73,3 +73,20 @@ def test_stream_join_row_count_law(spark, scratch):
     right = spark.readStream.schema("label double, i int").parquet(src).withColumnRenamed("i", "j")
     streams.append_until_done(streams.stream_join(left, right, "label"), f"{scratch}/o", f"{scratch}/c")
     assert spark.read.parquet(f"{scratch}/o").count() == 3 * 3 + 1
+
+
+def test_rate_stream_to_memory_sink_with_derived_columns(spark):
+    import time
+
+    rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 10).load()
+    derived = rate.select("value", F.sqrt("value").alias("root"), (F.col("value") % 4).alias("mod4"))
+    query = streams.start_memory(derived, "rate_probe")
+    rows = []
+    try:
+        deadline = time.time() + 60
+        while not rows and time.time() < deadline:
+            time.sleep(1)
+            rows = spark.sql("SELECT * FROM rate_probe").collect()
+    finally:
+        query.stop()
+    assert rows and all(r["mod4"] == r["value"] % 4 and abs(r["root"] ** 2 - r["value"]) < 1e-9 for r in rows)
