@@ -221,6 +221,28 @@ def air_station_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.missing_rates(cleaned(spark, folder), "station", MEASURES)
 
 
+def air_station_daily_check_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor health per station and day: how often each standard check raises a concern.
+
+    One row per (station, Date) among cleaned readings: readings, and the
+    shares of readings with O3 at or above 1300, Benzene within 9-12, NMHC_GT
+    missing and Benzene missing. Interval shares count only readings where the
+    flag is known (non-NULL value), so a failing sensor does not dilute them.
+    """
+    checked = standard_checks(cleaned(spark, folder)).df
+
+    def share(flag: str) -> F.Column:
+        return F.avg(F.col(flag).cast("double"))
+
+    return checked.groupBy("station", "Date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        share("Interval_Check_O3").alias("o3_high_share"),
+        share("Interval_Check_Benzene").alias("benzene_band_share"),
+        share("Missing_Check_NMHC_GT").alias("nmhc_missing_share"),
+        share("Missing_Check_Benzene").alias("benzene_missing_share"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the air jobs, for comparison in tests.
 _CLEANED_READINGS_SQL = """
 WITH raw AS (SELECT DISTINCT * FROM air_readings),
@@ -328,3 +350,13 @@ def air_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "air_stream_clean")
     run_clean_stream(spark, folder, f"{work}/rows", f"{work}/checkpoint", glob="air_readings.parquet")
     return spark.read.parquet(f"{work}/rows")
+
+AIR_STATION_DAILY_CHECK_RATES_SQL = _CLEANED_READINGS_SQL + """
+SELECT station, Date, count(*) AS readings,
+       avg(CASE WHEN O3 IS NULL THEN NULL WHEN O3 >= 1300 THEN 1.0 ELSE 0.0 END) AS o3_high_share,
+       avg(CASE WHEN Benzene IS NULL THEN NULL WHEN Benzene BETWEEN 9 AND 12 THEN 1.0 ELSE 0.0 END)
+         AS benzene_band_share,
+       avg(CASE WHEN NMHC_GT IS NULL THEN 1.0 ELSE 0.0 END) AS nmhc_missing_share,
+       avg(CASE WHEN Benzene IS NULL THEN 1.0 ELSE 0.0 END) AS benzene_missing_share
+FROM cleaned GROUP BY station, Date
+"""

@@ -97,7 +97,7 @@ STUDENT_DESCRIBE_SQL = " UNION ALL ".join(
     for c in NUMERIC
 )
 STUDENT_GRADE_SLOPE_BY_SCHOOL_SQL = """
-SELECT school, regr_count(G3, G1) AS n,
+SELECT school, CAST(regr_count(G3, G1) AS BIGINT) AS n,
        CASE WHEN regr_sxx(G3, G1) > 0 THEN regr_slope(G3, G1) END AS slope,
        CASE WHEN regr_sxx(G3, G1) > 0 THEN regr_intercept(G3, G1) END AS intercept
 FROM students WHERE school IS NOT NULL GROUP BY school

@@ -56,6 +56,8 @@ CASES = [
     (wine.wine_interaction_terms, wine.WINE_INTERACTION_TERMS_SQL),
     (wine.wine_polynomial_terms, wine.WINE_POLYNOMIAL_TERMS_SQL),
     (house.house_clean, house.HOUSE_CLEAN_SQL),
+    (air.air_station_daily_check_rates, air.AIR_STATION_DAILY_CHECK_RATES_SQL),
+    (power.power_hourly_load_profile, power.POWER_HOURLY_LOAD_PROFILE_SQL),
 ]
 
 
