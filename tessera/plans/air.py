@@ -18,6 +18,7 @@ from tessera.operators import distributions, summaries
 from tessera.operators.checks import DataCheck
 from tessera.operators.cleaning import replace_sentinel
 from tessera.operators.relational import drop_copies
+from tessera.plans.memo import remember
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import table_path
 from tessera.workspace import run_dir
@@ -136,24 +137,32 @@ def standard_checks(clean: DataFrame) -> DataCheck:
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_readings(read_raw(spark, folder))
+    """The cleaned readings, written once per application and folder and read back.
 
+    The de-duplication shuffle over the raw feed then runs once, however many
+    checks and summaries follow; they read the written Parquet table.
+    """
+    return remember(spark, folder, "air_clean", lambda: write_cleaned(spark, folder))
 
-def air_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the feed and write the cleaned table; return the written table.
 
-    Writing cuts the lineage: later checks and summaries read the Parquet
-    output, not the raw feed plus its de-duplication shuffle. The table is
-    written sorted within each file by season and month rank, so scans that
-    filter on the calendar can skip row groups.
+def write_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the feed, write the cleaned table and return the written table.
+
+    The table is written sorted within each file by season and month rank, so
+    scans that filter on the calendar can skip row groups.
     """
     out = run_dir(spark, "air_clean")
-    (cleaned(spark, folder)
+    (clean_readings(read_raw(spark, folder))
      .sortWithinPartitions(season_rank(col("Season")), month_rank(col("Month_Name")))
      .write.parquet(out))
     return spark.read.schema(CLEAN_SCHEMA).parquet(out)
 
 
+def air_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the feed and write the cleaned table; return the written table."""
+    return cleaned(spark, folder)
+
+
 def air_check_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Seven check flags per cleaned reading; no row is dropped."""
     checked = standard_checks(cleaned(spark, folder)).df

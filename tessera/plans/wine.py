@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tessera.models import gram
 from tessera.models import logistic as LG
+from tessera.models.trees import depth_leaf_grid_cv
 from tessera.models.selection import accuracy, grid_cv, log_loss, mae, pick_best, positive_probability, rmse
 from tessera.operators.features import Standardizer, interaction_terms, polynomial_terms
 from tessera.operators.relational import union_tagged
@@ -350,17 +351,25 @@ def tree_regression_results(p: Prepared):
     return p.once("tree_regression_results", lambda: _tree_regression_results(p))
 
 
-def _tree_regression_results(p: Prepared):
+def _depth_search(p: Prepared, est, label: str, task: str):
+    """Depth x leaf-size grid from one deep tree per fold and leaf size; best refitted."""
     data = _assembled(p, TREE_FEATURES)
-    est = DecisionTreeRegressor(featuresCol="features", labelCol="alcohol", seed=SEED)
+    train = data.filter(F.col("split") == "train")
+    scores = depth_leaf_grid_cv(est, train, [p.z(n) for n in TREE_FEATURES], F.col(label), "fold",
+                                TREE_DEPTHS, TREE_LEAVES, task)
     points = [(d, m) for d in TREE_DEPTHS for m in TREE_LEAVES]
-    maps = [{est.maxDepth: d, est.minInstancesPerNode: m} for d, m in points]
-    ev = RegressionEvaluator(labelCol="alcohol", metricName="mse")
-    means, best = _search(est, points, maps, data, ev, lambda pt: (pt[0], -pt[1]))
-    model = est.copy(maps[best]).fit(data.filter(F.col("split") == "train"))
+    means = [float(np.mean(scores[pt])) for pt in points]
+    best = pick_best(points, means, lambda pt: (pt[0], -pt[1]))
+    d, m = points[best]
+    model = est.copy({est.maxDepth: d, est.minInstancesPerNode: m}).fit(train)
     return points, means, best, model, data
 
 
+def _tree_regression_results(p: Prepared):
+    est = DecisionTreeRegressor(featuresCol="features", labelCol="alcohol", seed=SEED)
+    return _depth_search(p, est, "alcohol", "regression")
+
+
 def wine_alcohol_tree_search(spark: SparkSession, folder: str) -> DataFrame:
     """Regression tree for alcohol tuned on depth and leaf size by 5-fold CV."""
     points, means, best, _, _ = tree_regression_results(prepare(spark, folder, "regression"))
@@ -535,14 +544,8 @@ def tree_colour_results(p: Prepared):
 
 
 def _tree_colour_results(p: Prepared):
-    data = _assembled(p, TREE_FEATURES)
     est = DecisionTreeClassifier(featuresCol="features", labelCol="type_num", impurity="gini", seed=SEED)
-    points = [(d, m) for d in TREE_DEPTHS for m in TREE_LEAVES]
-    maps = [{est.maxDepth: d, est.minInstancesPerNode: m} for d, m in points]
-    ev = MulticlassClassificationEvaluator(labelCol="type_num", metricName="logLoss")
-    means, best = _search(est, points, maps, data, ev, lambda pt: (pt[0], -pt[1]))
-    model = est.copy(maps[best]).fit(data.filter(F.col("split") == "train"))
-    return points, means, best, model, data
+    return _depth_search(p, est, "type_num", "classification")
 
 
 def wine_color_tree_search(spark: SparkSession, folder: str) -> DataFrame:
