@@ -393,7 +393,8 @@ def forest_regression_results(p: Prepared):
 
 def _forest_regression_results(p: Prepared):
     data = _assembled(p, ALCOHOL_FOREST_FEATURES)
-    est = RandomForestRegressor(featuresCol="features", labelCol="alcohol", numTrees=FOREST_TREES, seed=SEED)
+    est = RandomForestRegressor(featuresCol="features", labelCol="alcohol", numTrees=FOREST_TREES, seed=SEED,
+                               cacheNodeIds=True)
     points = _forest_points()
     maps = [{est.featureSubsetStrategy: str(k), est.maxDepth: d, est.minInstancesPerNode: m} for k, d, m in points]
     ev = RegressionEvaluator(labelCol="alcohol", metricName="mse")
@@ -561,7 +562,8 @@ def forest_colour_results(p: Prepared):
 
 def _forest_colour_results(p: Prepared):
     data = _assembled(p, COLOUR_FOREST_FEATURES)
-    est = RandomForestClassifier(featuresCol="features", labelCol="type_num", numTrees=FOREST_TREES, seed=SEED)
+    est = RandomForestClassifier(featuresCol="features", labelCol="type_num", numTrees=FOREST_TREES, seed=SEED,
+                               cacheNodeIds=True)
     points = _forest_points()
     maps = [{est.featureSubsetStrategy: str(k), est.maxDepth: d, est.minInstancesPerNode: m} for k, d, m in points]
     ev = MulticlassClassificationEvaluator(labelCol="type_num", metricName="logLoss")

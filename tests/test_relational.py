@@ -58,3 +58,17 @@ def test_exclude_levels_keeps_missing_values(spark):
     assert sorted(r[0] or "" for r in exclude_levels(df, "week", ["WildCard", "SuperBowl"]).collect()) == ["", "1"]
     s = spark.createDataFrame([(-200.0, 1.0), (3.0, -200.0)], "a double, b double")
     assert [tuple(r) for r in replace_sentinel(s, ["a", "b"], -200).collect()] == [(None, 1.0), (3.0, None)]
+
+
+def test_from_pandas_turns_nan_into_null(spark):
+    import numpy as np
+    import pandas as pd
+
+    from tessera.operators.checks import DataCheck
+    from tessera.sources.pandas_bridge import from_pandas
+
+    pdf = pd.DataFrame({"x": [1.0, np.nan, 2000.0], "s": ["a", None, "b"]})
+    df = from_pandas(spark, pdf)
+    assert [r["x"] for r in df.collect()] == [1.0, None, 2000.0]
+    flags = [r["Interval_Check_x"] for r in DataCheck(df).check_interval("x", lower=1300).df.collect()]
+    assert flags == [False, None, True]
