@@ -192,8 +192,10 @@ def crosstab(
     if margins:
         if all_label in levels:
             raise ValueError(f"column {column!r} has a real level named {all_label!r}")
-        for k in row_keys:
-            if src.filter(col(k) == F.lit(all_label)).limit(1).count():
+        found = src.agg(*[F.max((col(k).cast("string") == F.lit(all_label)).cast("int")).alias(f"__all{i}")
+                          for i, k in enumerate(row_keys)]).first()
+        for i, k in enumerate(row_keys):
+            if found[f"__all{i}"]:
                 raise ValueError(f"column {k!r} has a real level named {all_label!r}")
     wide = src.groupBy(*[col(k) for k in row_keys]).pivot(quote_name(column), levels).count()
     cells = wide.select(

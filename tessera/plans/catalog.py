@@ -17,3 +17,14 @@ INPUT_TABLES = [
 def table_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Register every input table under its own name and list its columns with types."""
     return schema_table(spark, register_tables(spark, folder, INPUT_TABLES))
+
+
+# Reference SQL for the column listing, from DuckDB's catalog with Spark's type names.
+TABLE_SCHEMA_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END
+         AS data_type
+FROM information_schema.columns
+WHERE table_name IN (""" + ", ".join(f"'{t}'" for t in INPUT_TABLES) + """)
+"""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import air, baseball, football, house, lineitem, power, students, wine
+from tessera.plans import air, baseball, catalog, football, house, lineitem, power, students, wine
 from tests.conftest import duck
 from tests.helpers import same_rows
 
@@ -56,6 +56,8 @@ CASES = [
     (wine.wine_interaction_terms, wine.WINE_INTERACTION_TERMS_SQL),
     (wine.wine_polynomial_terms, wine.WINE_POLYNOMIAL_TERMS_SQL),
     (house.house_clean, house.HOUSE_CLEAN_SQL),
+    (house.house_non_missing_counts, house.HOUSE_NON_MISSING_COUNTS_SQL),
+    (catalog.table_schema, catalog.TABLE_SCHEMA_SQL),
     (air.air_station_daily_check_rates, air.AIR_STATION_DAILY_CHECK_RATES_SQL),
     (power.power_hourly_load_profile, power.POWER_HOURLY_LOAD_PROFILE_SQL),
 ]
