@@ -176,23 +176,54 @@ def elastic_net(m: Moments, l1: float, l2: float, w0: np.ndarray | None = None,
             sub = g[np.ix_(idx, idx)] + l2 * np.eye(idx.size)
             v[idx] = np.linalg.lstsq(sub, c[idx], rcond=None)[0]
         return _finish(m, np.where(live, v / safe, 0.0))
+    usable = live & (np.diag(g) > 0)
     v = np.zeros(p) if w0 is None else np.asarray(w0, dtype=float) * safe
-    v[~live] = 0.0
-    for _ in range(max_sweeps):
+    v[~usable] = 0.0
+    loose = max(tol, 1e-7)
+    for sweep in range(max_sweeps):
         biggest = 0.0
-        for j in range(p):
-            if not live[j] or g[j, j] <= 0:
-                v[j] = 0.0
-                continue
+        for j in np.flatnonzero(usable):
             rho = c[j] - g[j] @ v + g[j, j] * v[j]
             new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (g[j, j] + l2)
             biggest = max(biggest, abs(new - v[j]))
             v[j] = new
-        if biggest <= tol * (1.0 + np.max(np.abs(v))):
-            break
+        scale_v = 1.0 + np.max(np.abs(v))
+        if biggest <= loose * scale_v:
+            exact = _polish(g, c, v, l1, l2, usable)
+            if exact is not None:
+                v = exact
+                break
+            if biggest <= tol * scale_v:
+                break
+            loose = max(loose * 0.01, tol)
     return _finish(m, np.where(live, v / safe, 0.0))
 
 
+def _polish(g: np.ndarray, c: np.ndarray, v: np.ndarray, l1: float, l2: float, usable: np.ndarray):
+    """The exact minimiser for the active set and signs of ``v``, if it satisfies the optimality conditions.
+
+    With the nonzero set A and its signs s fixed, the minimiser solves
+    (G_AA + l2 I) v_A = c_A - l1 s_A. It is the optimum when the signs hold and
+    every other coordinate has |c_j - G_j v| <= l1.
+    """
+    active = np.flatnonzero((v != 0) & usable)
+    out = np.zeros_like(v)
+    if active.size:
+        signs = np.sign(v[active])
+        try:
+            out[active] = np.linalg.solve(g[np.ix_(active, active)] + l2 * np.eye(active.size),
+                                          c[active] - l1 * signs)
+        except np.linalg.LinAlgError:
+            return None
+        if np.any(np.sign(out[active]) != signs):
+            return None
+    rest = np.flatnonzero(usable & (out == 0))
+    slack = np.abs(c[rest] - g[rest] @ out)
+    if np.all(slack <= l1 * (1 + 1e-9) + 1e-15):
+        return out
+    return None
+
+
 def lasso_alpha_max(m: Moments, l1_ratio: float = 1.0) -> float:
     """Smallest alpha at which every lasso / elastic-net coefficient is zero."""
     return float(np.max(np.abs(m.cxy)) / (m.n * l1_ratio))

@@ -157,3 +157,11 @@ def test_wine_probabilities_laws(spark, sf01):
     rows = wine.wine_color_probabilities(spark, sf01).collect()
     assert rows and all(abs(r["p_white"] + r["p_red"] - 1) < 1e-12 for r in rows)
     assert all(r["prediction"] == int(r["p_red"] > 0.5) for r in rows)
+
+
+def test_power_search_from_moments_equals_fitting_stages_per_fold(spark, sf01):
+    table = power.prepared(spark, sf01)
+    points, fast, _, _ = power.search(table)
+    points2, slow = power.search_with_stages(table)
+    assert points == points2
+    assert np.allclose(fast, slow, rtol=1e-8)
