@@ -35,8 +35,8 @@ def grid_cv(estimator: Estimator, grid: Sequence[dict[Param, object]], df: DataF
     folds = sorted(counts)
     scores = [[0.0] * len(folds) for _ in grid]
     for fi, f in enumerate(folds):
-        train = _sized(df.filter(col(fold_col) != f), sum(counts.values()) - counts[f])
-        valid = _sized(df.filter(col(fold_col) == f), counts[f])
+        train = sized(df.filter(col(fold_col) != f), sum(counts.values()) - counts[f])
+        valid = sized(df.filter(col(fold_col) == f), counts[f])
         train.persist(StorageLevel.MEMORY_AND_DISK)
         valid.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -52,7 +52,7 @@ def grid_cv(estimator: Estimator, grid: Sequence[dict[Param, object]], df: DataF
     return scores
 
 
-def _sized(df: DataFrame, rows: int) -> DataFrame:
+def sized(df: DataFrame, rows: int) -> DataFrame:
     """Fewer, fuller partitions for a small cached input, so each of the many
     short fitting jobs runs few tasks; large inputs keep their partitioning."""
     want = max(1, -(-rows // ROWS_PER_TASK))
@@ -75,9 +75,9 @@ def mae(label: Column, prediction: Column) -> Column:
 
 
 def log_loss(label: Column, p_positive: Column, eps: float = LOG_LOSS_EPS) -> Column:
-    """Aggregate: mean negative log-likelihood of a 0/1 label, probabilities clipped to [eps, 1-eps]."""
-    p = F.least(F.greatest(p_positive, F.lit(eps)), F.lit(1 - eps))
-    return -F.avg(F.when(label == 1, F.ln(p)).otherwise(F.ln(1 - p)))
+    """Aggregate: mean of -ln(p of the true class) for a 0/1 label, p clipped to [eps, 1-eps]."""
+    p_true = F.when(label == 1, p_positive).otherwise(F.lit(1.0) - p_positive)
+    return -F.avg(F.ln(F.least(F.greatest(p_true, F.lit(eps)), F.lit(1 - eps))))
 
 
 def accuracy(label: Column, predicted: Column) -> Column:

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +28,9 @@ from pyspark.sql import types as T
 
 from tessera.models import gram
 from tessera.models import logistic as LG
+from tessera.models.forests import depth_grid_cv as forest_depth_grid_cv
 from tessera.models.trees import depth_leaf_grid_cv
-from tessera.models.selection import accuracy, grid_cv, log_loss, mae, pick_best, positive_probability, rmse
+from tessera.models.selection import accuracy, log_loss, mae, pick_best, positive_probability, rmse, sized
 from tessera.operators.features import Standardizer, interaction_terms, polynomial_terms
 from tessera.operators.relational import union_tagged
 from tessera.operators.sampling import assign_folds, stratified_split, with_row_identity
@@ -339,18 +339,6 @@ def _assembled(p: Prepared, names: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=[f"z_{n}" for n in names], outputCol="features").transform(p.table)
 
 
-def _search(est, grid_points, param_maps, data: DataFrame, evaluator, tie_key):
-    train = data.filter(F.col("split") == "train")
-    scores = grid_cv(est, param_maps, train, "fold", evaluator)
-    means = [float(np.mean(s)) for s in scores]
-    best = pick_best(grid_points, means, tie_key)
-    return means, best
-
-
-def tree_regression_results(p: Prepared):
-    return p.once("tree_regression_results", lambda: _tree_regression_results(p))
-
-
 def _depth_search(p: Prepared, est, label: str, task: str):
     """Depth x leaf-size grid from one deep tree per fold and leaf size; best refitted."""
     data = _assembled(p, TREE_FEATURES)
@@ -391,16 +379,26 @@ def forest_regression_results(p: Prepared):
     return p.once("forest_regression_results", lambda: _forest_regression_results(p))
 
 
+def _forest_search(p: Prepared, est, names: list[str], label: str, task: str):
+    """Features-per-split x depth x leaf grid; one deep forest per fold, setting and leaf size."""
+    spark = p.table.sparkSession
+    data = _assembled(p, names)
+    train = data.filter(F.col("split") == "train")
+    scores = forest_depth_grid_cv(spark, est, train, [p.z(n) for n in names], F.col(label), "fold",
+                                  FOREST_DEPTHS, FOREST_LEAVES, FOREST_MAX_FEATURES, task)
+    points = _forest_points()
+    means = [float(np.mean(scores[pt])) for pt in points]
+    best = pick_best(points, means, _simpler)
+    k, d, m = points[best]
+    model = est.copy({est.featureSubsetStrategy: str(k), est.maxDepth: d, est.minInstancesPerNode: m}) \
+        .fit(sized(train, train.count()))
+    return points, means, best, model, data
+
+
 def _forest_regression_results(p: Prepared):
-    data = _assembled(p, ALCOHOL_FOREST_FEATURES)
     est = RandomForestRegressor(featuresCol="features", labelCol="alcohol", numTrees=FOREST_TREES, seed=SEED,
                                cacheNodeIds=True)
-    points = _forest_points()
-    maps = [{est.featureSubsetStrategy: str(k), est.maxDepth: d, est.minInstancesPerNode: m} for k, d, m in points]
-    ev = RegressionEvaluator(labelCol="alcohol", metricName="mse")
-    means, best = _search(est, points, maps, data, ev, _simpler)
-    model = est.copy(maps[best]).fit(data.filter(F.col("split") == "train"))
-    return points, means, best, model, data
+    return _forest_search(p, est, ALCOHOL_FOREST_FEATURES, "alcohol", "regression")
 
 
 def wine_alcohol_forest_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -561,15 +559,9 @@ def forest_colour_results(p: Prepared):
 
 
 def _forest_colour_results(p: Prepared):
-    data = _assembled(p, COLOUR_FOREST_FEATURES)
     est = RandomForestClassifier(featuresCol="features", labelCol="type_num", numTrees=FOREST_TREES, seed=SEED,
-                               cacheNodeIds=True)
-    points = _forest_points()
-    maps = [{est.featureSubsetStrategy: str(k), est.maxDepth: d, est.minInstancesPerNode: m} for k, d, m in points]
-    ev = MulticlassClassificationEvaluator(labelCol="type_num", metricName="logLoss")
-    means, best = _search(est, points, maps, data, ev, _simpler)
-    model = est.copy(maps[best]).fit(data.filter(F.col("split") == "train"))
-    return points, means, best, model, data
+                                 cacheNodeIds=True)
+    return _forest_search(p, est, COLOUR_FOREST_FEATURES, "type_num", "classification")
 
 
 def wine_color_forest_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,8 +42,7 @@ def test_metrics_against_numpy(spark):
     pred = F.when(F.col("p") > 0.5, 1).otherwise(0)
     r = df.agg(log_loss(F.col("y"), F.col("p")).alias("ll"), accuracy(F.col("y"), pred).alias("acc"),
                rmse(F.col("y"), F.col("p")).alias("rmse"), mae(F.col("y"), F.col("p")).alias("mae")).first()
-    pc = np.clip(p, 1e-15, 1 - 1e-15)
-    ll = -np.mean([np.log(a) if t else np.log(1 - a) for t, a in zip(y, pc)])
+    ll = -np.mean([np.log(np.clip(a if t else 1 - a, 1e-15, 1 - 1e-15)) for t, a in zip(y, p)])
     assert r["ll"] == pytest.approx(ll) and r["acc"] == 0.75
     assert r["rmse"] == pytest.approx(np.sqrt(np.mean((np.array(y) - p) ** 2)))
     assert r["mae"] == pytest.approx(np.mean(np.abs(np.array(y) - p)))
