@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tessera.session import ship_package
+
 # Number of groups in the first level of the combination.
 REDUCE_GROUPS = 16
 
@@ -40,6 +42,7 @@ def combine_partials(
     ``per_batch`` maps a pandas batch to {key: flat float64 array}; ``merge``
     combines two such arrays for the same key and must be associative.
     """
+    ship_package(data.sparkSession)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, Partial] = {}
