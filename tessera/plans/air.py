@@ -350,6 +350,7 @@ def run_clean_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     """
     from tessera.streaming import streams
 
+    streams.use_disk_backed_state(spark)
     stream = clean_stream(spark, source, glob=glob, max_files_per_trigger=max_files_per_trigger)
     streams.append_until_done(stream, out, checkpoint)
 
