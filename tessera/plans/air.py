@@ -252,6 +252,22 @@ def air_station_daily_check_rates(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def air_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily pollution cycle: mean CO_GT, NO2_GT and Benzene by hour of day and Day_Type.
+
+    One row per (hour, Day_Type) among cleaned readings with a readable time;
+    hour is taken from the Time text. Means skip missing values.
+    """
+    clean = cleaned(spark, folder)
+    hour = F.hour(F.try_to_timestamp(F.col("Time"), F.lit("H:mm:ss")))
+    return clean.filter(hour.isNotNull()).groupBy(hour.alias("hour"), F.col("Day_Type")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("CO_GT").alias("mean_CO_GT"),
+        F.avg("NO2_GT").alias("mean_NO2_GT"),
+        F.avg("Benzene").alias("mean_Benzene"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the air jobs, for comparison in tests.
 _CLEANED_READINGS_SQL = """
 WITH raw AS (SELECT DISTINCT * FROM air_readings),
@@ -370,3 +386,10 @@ SELECT station, Date, count(*) AS readings,
        avg(CASE WHEN Benzene IS NULL THEN 1.0 ELSE 0.0 END) AS benzene_missing_share
 FROM cleaned GROUP BY station, Date
 """
+
+AIR_HOURLY_PROFILE_SQL = _CLEANED_READINGS_SQL + """
+SELECT CAST(hour(try_strptime(Time, '%H:%M:%S')) AS INTEGER) AS hour, Day_Type, count(*) AS readings,
+       avg(CO_GT) AS mean_CO_GT, avg(NO2_GT) AS mean_NO2_GT, avg(Benzene) AS mean_Benzene
+FROM cleaned WHERE try_strptime(Time, '%H:%M:%S') IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -60,6 +60,7 @@ CASES = [
     (catalog.table_schema, catalog.TABLE_SCHEMA_SQL),
     (air.air_station_daily_check_rates, air.AIR_STATION_DAILY_CHECK_RATES_SQL),
     (power.power_hourly_load_profile, power.POWER_HOURLY_LOAD_PROFILE_SQL),
+    (air.air_hourly_profile, air.AIR_HOURLY_PROFILE_SQL),
 ]
 
 
