@@ -5,7 +5,7 @@ matrices, gradients, Hessians). Each task computes its partial summary from
 Arrow batches with NumPy; the partials are combined in Spark in two levels,
 first within a bounded number of groups and then on the driver, so the driver
 receives at most ``REDUCE_GROUPS`` partials per key however many partitions
-the input has.
+the input has. An input of at most that many partitions skips the first level.
 """
 
 from __future__ import annotations
@@ -64,9 +64,13 @@ def combine_partials(
         return pd.DataFrame({"key": [int(pdf["key"].iloc[0])], "r": [int(pdf["r"].iloc[0])], "v": [total.tobytes()]})
 
     level1 = data.mapInPandas(partials, _SCHEMA)
-    level2 = level1.groupBy("key", "r").applyInPandas(combine, _SCHEMA)
+    if data.rdd.getNumPartitions() <= REDUCE_GROUPS:
+        # Few tasks: their partials are already within the driver's bound.
+        reduced = level1
+    else:
+        reduced = level1.groupBy("key", "r").applyInPandas(combine, _SCHEMA)
     out: dict[int, Partial] = {}
-    for row in level2.collect():
+    for row in reduced.collect():
         part = np.frombuffer(row["v"], dtype=np.float64).copy()
         k = int(row["key"])
         out[k] = part if k not in out else merge(out[k], part)
