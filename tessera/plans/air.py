@@ -17,7 +17,6 @@ from tessera.names import col
 from tessera.operators import distributions, summaries
 from tessera.operators.checks import DataCheck
 from tessera.operators.cleaning import replace_sentinel
-from tessera.operators.relational import drop_copies
 from tessera.plans.memo import remember
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import table_path
@@ -103,10 +102,12 @@ def clean_columns(raw: DataFrame) -> DataFrame:
 def clean_readings(raw: DataFrame) -> DataFrame:
     """One row per distinct reading_id with cleaned, typed values and calendar columns.
 
-    Re-sent records are exact copies, so de-duplicating on the id alone keeps
-    every distinct reading once.
+    Re-sent records are exact copies of the original row, so removing
+    identical rows keeps every reading once. That plans as a hash aggregation
+    on the whole row, partial on each partition, with no sort; keeping the
+    first row per id would need sort-based aggregation for the text columns.
     """
-    return clean_columns(drop_copies(raw, ["reading_id"]))
+    return clean_columns(raw.distinct())
 
 
 def month_rank(month_name_col) -> F.Column:
