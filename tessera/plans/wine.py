@@ -16,7 +16,7 @@ fit and are used only to compare the refitted models.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -92,12 +92,10 @@ class Prepared:
     table: DataFrame
     scaler: Standardizer
     folder: str = ""
-    results: dict = None
+    results: dict = field(default_factory=dict)
 
     def once(self, step: str, compute):
         """Run a search once for this prepared table and keep its result."""
-        if self.results is None:
-            self.results = {}
         if step not in self.results:
             self.results[step] = compute()
         return self.results[step]
