@@ -119,3 +119,42 @@ def test_power_training_rmse_equals_summary(spark, sf01):
     terms = {r["term"]: r["value"] for r in power.power_model_summary(spark, sf01).collect()}
     assert terms["train_rmse"] == pytest.approx(rmse, rel=1e-12)
     assert len(terms) == 22 and terms["month_0"] == 0.0
+
+
+def _kkt_ok(grad, coef, l1, tol):
+    for g, w in zip(grad, coef):
+        if w != 0:
+            if abs(g + l1 * np.sign(w)) > tol:
+                return False
+        elif abs(g) > l1 + tol:
+            return False
+    return True
+
+
+def test_lasso_and_elastic_net_meet_optimality(spark, sf01, regression_rows):
+    y = np.array([r["alcohol"] for r in regression_rows])
+    for job, names in ((wine.wine_alcohol_lasso, wine.LASSO_FEATURES), (wine.wine_alcohol_elastic_net,
+                                                                        wine.ENET_FEATURES)):
+        terms = {r["term"]: r["value"] for r in job(spark, sf01).collect()}
+        x = np.column_stack([[r[f"z_{n}"] for r in regression_rows] for n in names])
+        w = np.array([terms[n] for n in names])
+        ratio = terms.get("l1_ratio", 1.0)
+        l1, l2 = terms["alpha"] * ratio, terms["alpha"] * (1 - ratio)
+        resid = y - terms["intercept"] - x @ w
+        grad = -(x - x.mean(0)).T @ resid / len(y) + l2 * w
+        assert abs(resid.mean()) < 1e-8
+        assert _kkt_ok(grad, w, l1, 1e-7)
+
+
+def test_logistic_lasso_meets_optimality(spark, sf01):
+    p = wine.prepare(spark, sf01, "colour")
+    rows = p.train.collect()
+    terms = {r["term"]: r["value"] for r in wine.wine_color_logistic_lasso(spark, sf01).collect()}
+    names = wine.LOGISTIC_LASSO_FEATURES
+    x = np.column_stack([[r[f"z_{n}"] for r in rows] for n in names])
+    y = np.array([float(r["type_num"]) for r in rows])
+    b = np.array([terms["intercept"], *[terms[n] for n in names]])
+    d = np.column_stack([np.ones(len(y)), x])
+    grad = d.T @ (1 / (1 + np.exp(-d @ b)) - y)
+    assert abs(grad[0]) < 1e-4
+    assert _kkt_ok(grad[1:], b[1:], 1.0 / terms["C"], 1e-4)
