@@ -158,3 +158,37 @@ def test_logistic_lasso_meets_optimality(spark, sf01):
     grad = d.T @ (1 / (1 + np.exp(-d @ b)) - y)
     assert abs(grad[0]) < 1e-4
     assert _kkt_ok(grad[1:], b[1:], 1.0 / terms["C"], 1e-4)
+
+
+def test_pca_scores_match_numpy(spark, sf01):
+    rows = power.training_rows(power.read_readings(spark, sf01)).select("reading_id", *power.WEATHER).collect()
+    x = np.array([[r[c] for c in power.WEATHER] for r in rows])
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    vals, vecs = np.linalg.eigh(np.cov(z.T))
+    order = np.argsort(vals)[::-1]
+    scores = z @ vecs[:, order[:2]]
+    got = {r["reading_id"]: r for r in power.power_pca_scores(spark, sf01).collect()}
+    mine = np.array([[got[r["reading_id"]]["pc1"], got[r["reading_id"]]["pc2"]] for r in rows])
+    for k in range(2):
+        sign = np.sign(mine[:, k] @ scores[:, k])
+        assert np.allclose(mine[:, k], sign * scores[:, k], atol=1e-8)
+    first = next(iter(got.values()))
+    assert first["explained1"] == pytest.approx(vals[order[0]] / vals.sum(), rel=1e-9)
+    assert first["explained2"] == pytest.approx(vals[order[1]] / vals.sum(), rel=1e-9)
+
+
+def test_house_unpenalised_points_match_fold_least_squares(spark, sf01):
+    from tessera.plans import house
+
+    table = house.modelling_table(spark, sf01)
+    rows = house._complete(table.filter(F.col("split") == "train"), house.LINEAR_FEATURES).collect()
+    x = np.array([[r[c] for c in house.LINEAR_FEATURES] for r in rows])
+    y = np.array([r["label"] for r in rows])
+    fold = np.array([r["fold"] for r in rows])
+    d = np.column_stack([np.ones(len(y)), x])
+    rmses = []
+    for f in range(5):
+        w = np.linalg.lstsq(d[fold != f], y[fold != f], rcond=None)[0]
+        rmses.append(np.sqrt(np.mean((y[fold == f] - d[fold == f] @ w) ** 2)))
+    got = [r["cv_rmse"] for r in house.house_linear_cv(spark, sf01).collect() if r["regParam"] == 0]
+    assert np.allclose(got, np.mean(rmses), rtol=1e-8)
