@@ -43,6 +43,7 @@ def return_ratio_leaderboard(lineitem: DataFrame, first_year: int = 1996, last_y
 
 
 def lineitem_return_ratio_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 40 (part, ship year) groups of shipped lines by accepted-to-returned quantity ratio."""
     return return_ratio_leaderboard(load_table(spark, folder, "lineitem"))
 
 
