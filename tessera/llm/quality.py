@@ -201,7 +201,7 @@ def text_features(text: Column, spark: SparkSession, model: LetterModel) -> Colu
     return F.arrow_udf(measure, f"struct<{FEATURES.replace(' ', ':').replace(',:', ',')}>")(text)
 
 
-def judge_texts(spark: SparkSession, docs: DataFrame, width: float = 6.0, steady: int = 1000) -> DataFrame:
+def judge_texts(spark: SparkSession, docs: DataFrame, width: float = 2.75, steady: int = 1000) -> DataFrame:
     """Rows of `docs` (text, lang and any other columns) with FEATURES, base_failed and kept.
 
     base_failed: fewer than 50 words, or more than half of them in repeated runs of three. Other texts are
