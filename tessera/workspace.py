@@ -8,14 +8,23 @@ is ever deleted.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from the session's settings."""
+    """The cluster's shared folder, read from the session's settings.
+
+    Where it isn't set, a session that runs on this machine alone gets a new
+    temporary folder; a cluster must name one.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor can reach"
