@@ -111,6 +111,26 @@ def mix_sources(
     )
 
 
+def mixed_documents(
+    spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
+    """`docs` (doc_id, source, text and any other columns) as the mix takes them, in its order.
+
+    A document taken twice is there twice, and one that its source's target leaves out isn't there. The
+    last one that a source gives may be cut after a word. n_chars, if there, is counted again then.
+    """
+    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), spark, "mixture-sizes")
+    targets = materialize(source_targets(sizes, list(weights), share, most), spark, "mixture-targets")
+    taken = mix_sources(spark, sizes, targets).groupBy("doc_id", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("_words"))
+    taken = taken.join(sizes.select("doc_id", "size"), "doc_id").select("doc_id", "_slot", "_words", (F.col("_words") < F.col("size")).alias("_cut"))
+    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    text = F.when(F.col("_cut"), F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")).otherwise(F.col("text"))
+    mixed = docs.join(taken, "doc_id").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
+    return mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id").select(docs.columns)
+
+
 def document_mixture(
     spark: SparkSession, folder: str, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
