@@ -1,7 +1,8 @@
 """Exact join of texts by the Jaccard similarity of their word n-grams, as a metric-space join.
 
 1 - similarity is a distance. Texts are near only if they share one of their rarest n-grams, so those
-open the regions: all texts with the same rare n-gram, around the first of them. In each region some
+open the regions: all texts with the same rare n-gram, around the first of them. Outlines of the sets, whose
+distance is never above that of the sets, tell which texts can have a neighbour there. In each region some
 texts are pivots, and every text is measured against all of them. Its nearest pivot is its cell. Texts
 that this links in one component need no further look. Each other text goes to the cell of every pivot
 that lies at most twice the wanted distance farther than its nearest one: by the triangle inequality,
@@ -26,8 +27,13 @@ from tessera.sources.tables import load_table
 from tessera.workspace import materialize
 
 #: Counters for how common n-grams are. They only order them, so shared counters do no harm.
-COUNTERS = 1 << 20
+COUNTER_BITS = 24
+COUNTERS = 1 << COUNTER_BITS
 COUNTER_PARTS = 64
+#: A set's outline: how many of its n-grams fall into each of so many bins.
+BINS = 64
+#: Regions of more texts keep them all before their sets are looked at.
+OUTLINE_ROWS = 2048
 PIVOTS = 8
 #: N-grams that a task holds of one region, and in one cell.
 TASK_GRAMS = 2_000_000
@@ -41,29 +47,36 @@ def text_sets(block: TextBlock, size: int) -> Iterator[np.ndarray]:
         yield np.unique(runs[start : end - size + 1] if end - start >= size else shingle_hashes(words[start:end], size))
 
 
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def count_grams(spark: SparkSession, texts: DataFrame, size: int) -> np.ndarray:
-    """How often n-grams of all texts fall on each of COUNTERS counters; a fixed size reaches the driver."""
+    """How often n-grams of all texts fall on each of COUNTERS counters, up to 255. One byte each reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for _, block in text_blocks(batch.column(0), lower=True):
                 words = block.word_hashes()
                 if len(words) >= size:
-                    total += np.bincount((shingle_hashes(words, size) >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
-        parts = [part.astype(np.int32).tobytes() for part in np.split(total, COUNTER_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
+                    np.add.at(total, _counter(shingle_hashes(words, size)), np.uint32(1))
+        yield packed(dict(enumerate(np.split(total, COUNTER_PARTS))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {}
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["part", "counts"])
+                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
+        yield packed(total)
+
+    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        counts = [np.minimum(n, 255).astype(np.uint8).tobytes() for n in parts.values()]
+        return pa.RecordBatch.from_arrays([pa.array([*parts], pa.int32()), pa.array(counts, pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
     rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).orderBy("part").collect()
-    return np.frombuffer(b"".join(r["counts"] for r in rows), np.int32) if rows else np.zeros(COUNTERS, np.int32)
+    return np.frombuffer(b"".join(r["counts"] for r in rows), np.uint8) if rows else np.zeros(COUNTERS, np.uint8)
 
 
 def rare_grams(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
@@ -71,7 +84,7 @@ def rare_grams(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.ndar
     if not len(grams):
         return grams
     n = len(grams) + 1 + (-percent * len(grams) // 100)
-    order = counters[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF)
+    order = counters[_counter(grams)].astype(np.uint64) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF)
     return grams[order <= np.partition(order, n - 1)[n - 1]]
 
 
@@ -115,25 +128,29 @@ def similar_texts(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in text_blocks(batch.column("text"), lower=True):
-                sizes, keys, rare = [], [], []
+                sizes, keys, rare, outlines = [], [], [], []
                 for grams in text_sets(block, size):
                     sizes.append(len(grams))
                     keys.append(mix(grams).sum(dtype=np.uint64).tobytes() + mix(grams ^ np.uint64(0x5555)).sum(dtype=np.uint64).tobytes())
                     rare.append(rare_grams(grams, counters.value, percent).view(np.int64))
+                    bins = np.bincount((grams & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
+                    outlines.append(np.minimum(bins, 32767).astype(np.int16).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, len(block)), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(rare, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "kind", "rare"],
+                     pa.array(rare, pa.list_(pa.int64())), pa.array(outlines, pa.binary())],
+                    ["id", "n_shingles", "kind", "rare", "outline"],
                 )
 
-    texts = docs.select("id", "text").mapInArrow(describe, "id bigint, n_shingles bigint, kind binary, rare array<bigint>")
+    texts = docs.select("id", "text").mapInArrow(describe, "id bigint, n_shingles bigint, kind binary, rare array<bigint>, outline binary")
     texts = materialize(texts, spark, "jaccard-texts")
     # Equal sets are one node, named by their smallest id.
     kinds = texts.where("n_shingles > 0").groupBy("kind").agg(F.min("id").alias("first"))
-    nodes = texts.join(kinds, "kind").where("id = first").select("id", "n_shingles", "rare").dropDuplicates(["id"])
-    grams = materialize(nodes.select("id", "n_shingles", F.explode("rare").alias("gram")), spark, "jaccard-grams")
+    nodes = texts.join(kinds, "kind").where("id = first")
+    nodes = materialize(nodes.select("id", "n_shingles", "rare", "outline"), spark, "jaccard-nodes")
+    grams = nodes.select("id", F.explode("rare").alias("gram"))
     leaders = grams.groupBy("gram").agg(F.min("id").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = materialize(grams.join(leaders, "gram").select("region", "id", "n_shingles").distinct(), spark, "jaccard-regions")
+    members = grams.join(leaders, "gram").select("region", "id").distinct()
+    members = materialize(near_outlines(members.join(nodes.drop("rare"), "id"), percent), spark, "jaccard-regions")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +161,7 @@ def similar_texts(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
                 )
 
     wanted = docs.select("id", "text").join(members.select("id").distinct(), "id", "left_semi")
-    wanted = materialize(wanted.mapInArrow(sets, "id bigint, grams array<bigint>").dropDuplicates(["id"]), spark, "jaccard-sets")
+    wanted = materialize(wanted.mapInArrow(sets, "id bigint, grams array<bigint>"), spark, "jaccard-sets")
     links = link_regions(spark, members, wanted, percent)
     found = connected_components(spark, links)
     texts = texts.select("id", "n_shingles", "kind").join(kinds, "kind", "left")
@@ -154,6 +171,24 @@ def similar_texts(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     )
 
 
+def near_outlines(members: DataFrame, percent: int) -> DataFrame:
+    """Rows of `members` (region, id, n_shingles, outline) that may have a neighbour in their region, without outline."""
+
+    def near(table: pa.Table) -> pa.Table:
+        outlines = np.stack([np.frombuffer(o, np.int16) for o in table.column("outline").to_pylist()])
+        sizes, keep = table.column("n_shingles").to_numpy(), np.zeros(len(outlines), bool)
+        for k, outline in enumerate(outlines):
+            apart = np.abs(outlines - outline).sum(1, dtype=np.int64)
+            keep[k] = ((100 + percent) * apart <= (100 - percent) * (sizes + sizes[k])).sum() > 1
+        return table.select(["region", "id", "n_shingles"]).filter(pa.array(keep))
+
+    crowds = members.groupBy("region").count()
+    members = members.join(crowds, "region")
+    large = members.where(F.col("count") > OUTLINE_ROWS).select("region", "id", "n_shingles")
+    small = members.where(F.col("count") <= OUTLINE_ROWS).select("region", "id", "n_shingles", "outline")
+    return small.groupBy("region").applyInArrow(near, "region bigint, id bigint, n_shingles bigint").unionByName(large)
+
+
 def link_regions(spark: SparkSession, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all similar sets into their components.
 
@@ -166,12 +201,15 @@ def link_regions(spark: SparkSession, members: DataFrame, sets: DataFrame, perce
     place = F.row_number().over(Window.partitionBy("region").orderBy("draw", "id"))
     first = drawn.withColumn("pivot", place).where(F.col("pivot") <= PIVOTS)
     pivots = materialize(first.select("region", "id", "pivot", "tasks"), spark, "jaccard-pivots")
-    rows = drawn.select("region", "id", F.lit(0).alias("pivot"), F.pmod("draw", F.col("tasks")).cast("int").alias("task"))
-    spread = pivots.select("region", "id", "pivot", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
+    # Every task of a region gets the pivots, and its own share of the members.
+    rows = drawn.join(pivots.drop("tasks"), ["region", "id"], "left").withColumn("home", F.pmod("draw", F.col("tasks")).cast("int"))
+    everywhere = F.sequence(F.lit(0), F.col("tasks") - 1)
+    rows = rows.withColumn("task", F.explode(F.when(F.col("pivot").isNull(), F.array("home")).otherwise(everywhere)))
+    rows = rows.select("region", "id", "task", F.coalesce("pivot", F.lit(0)).alias("pivot"), (F.col("task") == F.col("home")).alias("own"))
 
     def measure(table: pa.Table) -> pa.Table:
         group, pivot = _Sets(table), table.column("pivot").to_numpy()
-        rows = np.flatnonzero(pivot == 0)
+        rows = np.flatnonzero(table.column("own").to_numpy(zero_copy_only=False))
         at = np.flatnonzero(pivot > 0)
         at = at[np.argsort(pivot[at])]
         shared, union = (np.stack(x, 1)[rows] for x in zip(*(group.measure(group[k]) for k in at)))
@@ -182,7 +220,7 @@ def link_regions(spark: SparkSession, members: DataFrame, sets: DataFrame, perce
             "linked": pa.array(linked, pa.list_(pa.int64())), "distances": pa.array(list(1 - shared / union), pa.list_(pa.float64())),
         })
 
-    measured = rows.unionByName(spread).join(sets, "id").groupBy("region", "task").applyInArrow(
+    measured = rows.join(sets, "id").groupBy("region", "task").applyInArrow(
         measure, "region bigint, id bigint, linked array<bigint>, distances array<double>"
     )
     measured = materialize(measured, spark, "jaccard-distances")
