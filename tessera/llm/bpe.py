@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.files import read_bytes, tokenizer_file
 from tessera.llm.pieces import PieceTable, gather, sums
-from tessera.llm.words import distinct, text_blocks
+from tessera.llm.words import byte_ranges, distinct, text_blocks
 from tessera.session import ship_package
 from tessera.sources.tables import load_table
 
@@ -35,6 +35,8 @@ NEVER = 1 << 60
 #: What one worker remembers: answers about neighbouring tokens, and words.
 MOST_PAIRS = 500_000
 MOST_WORDS = 200_000
+#: Ids decoded at once; a longer text is decoded alone, whole.
+BLOCK_IDS = 1 << 18
 _CODERS: dict[tuple[str, int], object] = {}
 
 
@@ -173,7 +175,11 @@ class Decoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = pc.fill_null(ids.flatten(), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        parts = [self._decode(ids[a:b], counts[a:b]) for a, b in byte_ranges(np.concatenate([[0], np.cumsum(counts)]), BLOCK_IDS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _decode(self, ids: pa.Array, counts: np.ndarray) -> pa.Array:
+        flat = pc.fill_null(ids.flatten(), -1).to_numpy(zero_copy_only=False)
         known = (flat >= 0) & (flat < len(self.lengths))
         flat = np.where(known, flat, 0)
         lengths = np.where(known, self.lengths[flat], 0)
