@@ -286,7 +286,7 @@ def score_texts(
                 log[found] = logs[at[found]]
                 alone = np.zeros(len(words), bool)
                 alone[found] = frequent[at[found]]
-                total = lambda values: np.bincount(of, values, len(block))
+                total = lambda values: np.bincount(of, values, len(block)).astype(np.float64)
                 # Each text's classes, then class 0 for its end.
                 whole = np.zeros(len(words) + len(block), np.uint16)
                 whole[np.arange(len(words)) + of] = classes
