@@ -27,19 +27,6 @@ BUCKET_ROWS = 200_000
 MAX_STRATA = 10_000
 
 
-def with_row_identity(df: DataFrame, id_col: str = "__row_id") -> DataFrame:
-    """Add a stable row identity from the input file and the row's index in it.
-
-    Valid for a DataFrame read directly from Parquet files. The identity does
-    not depend on partitioning, so it keys repeatable choices even for tables
-    without an id column, and tells exact copies apart.
-    """
-    return df.withColumn(
-        id_col,
-        F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string")),
-    )
-
-
 def seeded_hash(seed: int, keys: Sequence[Column | str]) -> Column:
     """A 64-bit hash of ``seed`` and the key columns."""
     return F.xxhash64(F.lit(int(seed)), *[col(k) if isinstance(k, str) else k for k in keys])
@@ -85,7 +72,11 @@ def hash_rank(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequence[st
     before = Window.partitionBy(*[col(s) for s in strata]).orderBy("__b").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    keyed = withh.join(offsets, on=strata + ["__b"], how="inner")
+    offsets = offsets.withColumnsRenamed({s: f"__s{i}" for i, s in enumerate(strata)} | {"__b": "__ob"})
+    same = F.col("__b") == F.col("__ob")
+    for i, s in enumerate(strata):
+        same = same & col(s).eqNullSafe(F.col(f"__s{i}"))  # a NULL stratum is a stratum, too
+    keyed = withh.join(offsets, same).drop("__ob", *[f"__s{i}" for i in range(len(strata))])
     ranked = keyed.withColumn(rank_col, F.col("__off") + local)
     return ranked.drop("__h", "__b", "__off")
 

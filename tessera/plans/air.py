@@ -19,7 +19,7 @@ from tessera.operators.checks import DataCheck
 from tessera.operators.cleaning import replace_sentinel
 from tessera.plans.memo import remember
 from tessera.sources.csv import read_csv, write_csv
-from tessera.sources.tables import table_path
+from tessera.sources.tables import table_path, table_stream_path
 from tessera.workspace import run_dir
 
 # Raw column name -> cleaned name for the renamed measures.
@@ -359,7 +359,7 @@ def clean_stream(spark: SparkSession, source: str, glob: str | None = "air_readi
 
 
 def run_clean_stream(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = 1) -> None:
+                     max_files_per_trigger: int | None = None) -> None:
     """Process every file that has arrived into the append-only sink ``out``, then stop.
 
     Run it again with the same ``checkpoint`` after new files arrive, or after
@@ -375,7 +375,7 @@ def run_clean_stream(spark: SparkSession, source: str, out: str, checkpoint: str
 def air_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The feed cleaned and checked as a stream; returns the sink's rows once all has arrived."""
     work = run_dir(spark, "air_stream_clean")
-    run_clean_stream(spark, folder, f"{work}/rows", f"{work}/checkpoint", glob="air_readings.parquet")
+    run_clean_stream(spark, table_stream_path(folder, "air_readings"), f"{work}/rows", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/rows")
 
 AIR_STATION_DAILY_CHECK_RATES_SQL = _CLEANED_READINGS_SQL + """

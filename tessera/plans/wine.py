@@ -33,7 +33,7 @@ from tessera.models.trees import depth_leaf_grid_cv
 from tessera.models.selection import accuracy, log_loss, mae, pick_best, positive_probability, rmse, sized
 from tessera.operators.features import Standardizer, interaction_terms, polynomial_terms
 from tessera.operators.relational import union_tagged
-from tessera.operators.sampling import assign_folds, stratified_split, with_row_identity
+from tessera.operators.sampling import assign_folds, stratified_split
 from tessera.sources.tables import load_table
 from tessera.plans.memo import remember
 from tessera.workspace import materialize
@@ -53,31 +53,28 @@ REGRESSION_INPUTS = [c for c in CHEMISTRY if c != "alcohol"] + ["quality", "type
 # Columns z-scored for the colour task: every input except the label.
 COLOUR_INPUTS = CHEMISTRY + ["quality"]
 
-ROW_KEYS = ["type", "__row_id"]
+# Samples have no id. Equal ones may change places.
+ROW_KEYS = COMBINED_COLUMNS
 
 
 # ------------------------------------------------------------------ inputs
 
 
-def combined(spark: SparkSession, folder: str, with_identity: bool = False) -> DataFrame:
+def combined(spark: SparkSession, folder: str) -> DataFrame:
     """Red and white samples stacked by name, tagged with colour text and a 0/1 code."""
     red = load_table(spark, folder, "red_wines")
     white = load_table(spark, folder, "white_wines")
-    if with_identity:
-        red, white = with_row_identity(red), with_row_identity(white)
     stacked = union_tagged([(red, {"type": "red", "type_num": 1}), (white, {"type": "white", "type_num": 0})])
-    cols = COMBINED_COLUMNS + (["__row_id"] if with_identity else [])
-    return stacked.select(*cols).withColumn("type_num", F.col("type_num").cast("int"))
+    return stacked.select(*COMBINED_COLUMNS).withColumn("type_num", F.col("type_num").cast("int"))
 
 
 def split_wines(spark: SparkSession, folder: str) -> DataFrame:
     """Combined wines with a seeded 80/20 split, the same test share per colour.
 
-    Rows have no id column, so each row is keyed by its colour, file and
-    position in the file: identical samples are still told apart, and the
-    split does not depend on partitioning.
+    Each row's side depends on its values alone, so the split is the same
+    however the tables are stored or partitioned.
     """
-    return stratified_split(combined(spark, folder, with_identity=True), SEED, ROW_KEYS, strata=["type"],
+    return stratified_split(combined(spark, folder), SEED, ROW_KEYS, strata=["type"],
                             test_share=0.2)
 
 

@@ -11,6 +11,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """The table's path as a pattern, for a stream.
+
+    A stream watches folders. Given as a pattern, the table's own path yields its rows whether it
+    is a single file or a folder of part files.
+    """
+    return f"{table_path(folder, name)[:-1]}[t]"
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(folder, name))

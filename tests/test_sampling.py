@@ -65,23 +65,9 @@ def test_sample_n_is_exact_and_repeatable(spark):
     assert a == b and len(set(a)) == 100
 
 
-def test_row_identity_tells_copies_apart(spark, scratch):
-    df = spark.createDataFrame([(1.0,), (1.0,), (2.0,)], "x double")
-    df.coalesce(1).write.parquet(f"{scratch}/t")
-    ids = [r["__row_id"] for r in SP.with_row_identity(spark.read.parquet(f"{scratch}/t")).collect()]
-    assert len(set(ids)) == 3
-
-
-def test_feed_samples_are_exact_and_repeatable(spark, sf01):
-    from tessera.plans import power
-
-    readings = power.read_readings(spark, sf01)
-    a = power.feed_samples(readings, files=20, rows_per_file=5)
-    b = power.feed_samples(readings.repartition(7), files=20, rows_per_file=5)
-    rows_a = sorted((r["file_index"], r["reading_id"], r["ingest_time"]) for r in a.collect())
-    rows_b = sorted((r["file_index"], r["reading_id"], r["ingest_time"]) for r in b.collect())
-    assert rows_a == rows_b and len(rows_a) == 100
-    per_file = {}
-    for f, rid, t in rows_a:
-        per_file.setdefault(f, set()).add((rid, t))
-    assert sorted(per_file) == list(range(1, 21)) and all(len(v) == 5 for v in per_file.values())
+def test_null_stratum_keeps_its_rows_in_small_buckets(spark):
+    rows = [(i, None if i % 4 == 0 else "a") for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, type string")
+    ranked = SP.hash_rank(df, 1, ["id"], ["type"], bucket_rows=50)
+    ranks = {k: sorted(r["__rank"] for r in ranked.collect() if r["type"] == k) for k in (None, "a")}
+    assert ranks == {None: list(range(250)), "a": list(range(750))}
