@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.llm.bpe import bpe_encode
 from tessera.llm.files import tokenizer_file
 from tessera.llm.jaccard import similar_texts
-from tessera.llm.language import UNKNOWN, fit_languages, predict_language
+from tessera.llm.language import fit_languages, has_letter, predict_language
 from tessera.llm.mixture import mixed_documents
 from tessera.llm.substrings import remove_repeats
 from tessera.sources.tables import load_table
@@ -21,9 +21,9 @@ from tessera.workspace import materialize
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with it in `lang`. Null texts and texts without a letter go."""
-    found = predict_language(F.col("text"), spark, fit_languages(spark, docs))
-    kept = docs.withColumn("lang", found["lang"]).where(F.col("lang") != UNKNOWN)
-    return kept.select(docs.columns)
+    model = fit_languages(spark, docs)
+    # The rule by which a text has no language, applied first, so that each text is predicted once.
+    return docs.where(has_letter(F.col("text"))).withColumn("lang", predict_language(F.col("text"), spark, model)["lang"])
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

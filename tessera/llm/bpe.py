@@ -33,8 +33,8 @@ from tessera.sources.tables import load_table
 END = "\n"
 NEVER = 1 << 60
 #: What one worker remembers: answers about neighbouring tokens, and words.
-MOST_PAIRS = 500_000
-MOST_WORDS = 200_000
+MOST_PAIRS = 250_000
+MOST_WORDS = 150_000
 #: Ids decoded at once; a longer text is decoded alone, whole.
 BLOCK_IDS = 1 << 18
 _CODERS: dict[tuple[str, int], object] = {}

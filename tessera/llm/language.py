@@ -133,6 +133,11 @@ def fit_languages(spark: SparkSession, labelled: DataFrame) -> LanguageModel | N
     return LanguageModel(languages, code, np.array(weights, np.float32), skill)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; without one it has no language. Null for null."""
+    return text.rlike(r"\p{L}")
+
+
 def predict_language(text: Column, spark: SparkSession, model: LanguageModel | None, least_margin: float = 0.1) -> Column:
     """The language of a text column: a struct of lang, score (0 to 1) and ambiguous.
 
@@ -156,7 +161,7 @@ def predict_language(text: Column, spark: SparkSession, model: LanguageModel | N
         return pa.StructArray.from_arrays([names, pa.array(score), pa.array(score < least_margin)], ["lang", "score", "ambiguous"])
 
     found = F.arrow_udf(predict, "struct<lang:string, score:double, ambiguous:boolean>")(text)
-    return F.when(text.rlike(r"\p{L}"), found).otherwise(unknown)
+    return F.when(has_letter(text), found).otherwise(unknown)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 
 #: What one worker keeps: so many pieces, of so many characters in all.
-MOST_PIECES = 600_000
+MOST_PIECES = 400_000
 MOST_CHARACTERS = 16 << 20
 
 
