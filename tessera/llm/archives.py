@@ -46,8 +46,8 @@ def _cuts(data: memoryview, start: int, end: int, most: int) -> Iterator[tuple[i
 def payload_chunks(spark: SparkSession, records: DataFrame, most: int = CHUNK_BYTES) -> DataFrame:
     """The payloads of `records` (id bigint, uri string, payload string) in chunks.
 
-    Returns id, uri, chunk (from 0), content, bytes and sha256 of the payload up to the chunk's end, and
-    last. A null or empty payload has one empty chunk.
+    Returns id, uri, chunk (from 0), content, bytes and sha256 of the payload up to the chunk's end, last, and
+    whole, the sha256 of the payload. A null or empty payload has one empty chunk.
     """
     ship_package(spark)
 
@@ -56,10 +56,10 @@ def payload_chunks(spark: SparkSession, records: DataFrame, most: int = CHUNK_BY
             data, offsets = text_bytes(batch.column("payload"))
             data, rows, held = memoryview(np.ascontiguousarray(data)), [], 0
             for k, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                digest = hashlib.sha256()
+                digest, whole = hashlib.sha256(), hashlib.sha256(data[start:end]).hexdigest()
                 for chunk, (a, b) in enumerate(_cuts(data, start, end, most)):
                     digest.update(data[a:b])
-                    rows.append((k, chunk, bytes(data[a:b]), b - start, digest.hexdigest(), b == end))
+                    rows.append((k, chunk, bytes(data[a:b]), b - start, digest.hexdigest(), b == end, whole))
                     held += b - a
                     if held > BATCH_BYTES:
                         yield _chunk_rows(batch, rows)
@@ -67,18 +67,18 @@ def payload_chunks(spark: SparkSession, records: DataFrame, most: int = CHUNK_BY
             if rows:
                 yield _chunk_rows(batch, rows)
 
-    schema = "id bigint, uri string, chunk int, content string, bytes bigint, sha256 string, last boolean"
+    schema = "id bigint, uri string, chunk int, content string, bytes bigint, sha256 string, last boolean, whole string"
     return records.select("id", "uri", "payload").mapInArrow(cut, schema)
 
 
 def _chunk_rows(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    of, chunk, content, size, digest, last = zip(*rows)
+    of, chunk, content, size, digest, last, whole = zip(*rows)
     of = pa.array(of)
     return pa.RecordBatch.from_arrays(
         [batch.column("id").take(of), batch.column("uri").take(of), pa.array(chunk, pa.int32()),
          pa.array(content, pa.binary()).cast(pa.string()), pa.array(size, pa.int64()), pa.array(digest, pa.string()),
-         pa.array(last)],
-        ["id", "uri", "chunk", "content", "bytes", "sha256", "last"],
+         pa.array(last), pa.array(whole, pa.string())],
+        ["id", "uri", "chunk", "content", "bytes", "sha256", "last", "whole"],
     )
 
 
@@ -95,12 +95,13 @@ def write_warc(
     Of records with equal payloads of at least `least_bytes`, the one with the smallest id has the
     payload and the others revisit it. Line breaks in a uri are left out.
     """
-    chunks = materialize(payload_chunks(spark, records), spark, "warc-chunks")
-    whole = chunks.where("last").select("id", "bytes", "sha256")
+    # Payloads are cut twice, first for their digests alone, so that they needn't be kept or shuffled in between.
+    chunks = payload_chunks(spark, records)
+    whole = materialize(chunks.where("last").select("id", "bytes", "sha256"), spark, "warc-digests")
     first = whole.where(F.col("bytes") >= least_bytes).groupBy("sha256").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    whole = whole.join(first.where("n > 1"), "sha256", "left")
-    whole = whole.select("id", F.col("bytes").alias("total"), F.col("sha256").alias("whole"), F.when(F.col("first") < F.col("id"), F.col("first")).alias("first"))
-    rows = chunks.join(whole, "id").where("first IS NULL OR chunk = 0")
+    again = whole.join(first.where("n > 1"), "sha256").where("first < id").select("id", "first")
+    again = materialize(again, spark, "warc-revisits")
+    rows = chunks.join(again, "id", "left").where("first IS NULL OR chunk = 0")
 
     revisit, later, alone = F.col("first").isNotNull(), F.col("chunk") > 0, F.col("chunk").eqNullSafe(0) & F.col("last")
     content = F.when(revisit, F.lit("")).otherwise(F.col("content"))
@@ -117,7 +118,7 @@ def write_warc(
         _line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _line("WARC-Segment-Number", F.when(~revisit & ~alone, (F.col("chunk") + 1).cast("string"))),
         _line("WARC-Segment-Origin-ID", F.when(later, name(F.col("id")))),
-        _line("WARC-Segment-Total-Length", F.when(~revisit & ~alone & F.col("last"), F.col("total").cast("string"))),
+        _line("WARC-Segment-Total-Length", F.when(~revisit & ~alone & F.col("last"), F.col("bytes").cast("string"))),
         _line("Content-Length", F.octet_length(content).cast("string")),
         F.lit("\r\n"), content, F.lit("\r\n"),
     )
