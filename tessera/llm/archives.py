@@ -90,7 +90,7 @@ def _line(name: str, value: Column | str) -> Column:
 def write_warc(
     spark: SparkSession, records: DataFrame, path: str, least_bytes: int = 100, captured: datetime.datetime | None = None
 ) -> None:
-    """Write `records` (id, uri, payload; ids distinct) as archives into the new folder `path`.
+    """Write `records` (id, uri, payload; ids distinct) as gzipped archives into the new folder `path`.
 
     Of records with equal payloads of at least `least_bytes`, the one with the smallest id has the
     payload and the others revisit it. Line breaks in a uri are left out.
@@ -123,7 +123,7 @@ def write_warc(
         F.lit("\r\n"), content, F.lit("\r\n"),
     )
     # Spark ends each row with the second of the two line breaks that close a record.
-    rows.sortWithinPartitions("id", "chunk").select(text.alias("value")).write.option("lineSep", "\r\n").text(path)
+    rows.sortWithinPartitions("id", "chunk").select(text.alias("value")).write.options(lineSep="\r\n", compression="gzip").text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
