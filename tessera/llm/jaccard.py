@@ -75,8 +75,8 @@ def count_grams(spark: SparkSession, texts: DataFrame, size: int) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array([*parts], pa.int32()), pa.array(counts, pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
-    rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).orderBy("part").collect()
-    return np.frombuffer(b"".join(r["counts"] for r in rows), np.uint8) if rows else np.zeros(COUNTERS, np.uint8)
+    rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    return np.frombuffer(b"".join(counts for _, counts in sorted(rows)), np.uint8) if rows else np.zeros(COUNTERS, np.uint8)
 
 
 def rare_grams(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
