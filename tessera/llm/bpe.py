@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.files import read_bytes, tokenizer_file
+from tessera.llm.kept import kept
 from tessera.llm.pieces import PieceTable, gather, sums
 from tessera.llm.words import byte_ranges, distinct, text_blocks
 from tessera.session import ship_package
@@ -37,7 +38,6 @@ MOST_PAIRS = 250_000
 MOST_WORDS = 150_000
 #: Ids decoded at once; a longer text is decoded alone, whole.
 BLOCK_IDS = 1 << 18
-_CODERS: dict[tuple[str, int], object] = {}
 
 
 def byte_letters() -> list[str]:
@@ -191,20 +191,14 @@ class Decoder:
         )
 
 
-def _coder(kind: type, broadcast) -> WordEncoder | Decoder:
-    key = kind.__name__, hash(broadcast.value)
-    if key not in _CODERS:
-        _CODERS[key] = kind(broadcast.value)
-    return _CODERS[key]
-
-
 def bpe_encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """Token ids of a text column, as array<int>; nulls and texts without a word give an empty list."""
     ship_package(spark)
     content = spark.sparkContext.broadcast(read_bytes(spark, vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _coder(WordEncoder, content).encode(texts)
+        with kept(("encoder", hash(content.value)), lambda: WordEncoder(content.value)) as encoder:
+            return encoder.encode(texts)
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -215,7 +209,8 @@ def bpe_decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     content = spark.sparkContext.broadcast(read_bytes(spark, vocabulary))
 
     def decode(ids: pa.Array) -> pa.Array:
-        return _coder(Decoder, content).decode(ids)
+        with kept(("decoder", hash(content.value)), lambda: Decoder(content.value)) as decoder:
+            return decoder.decode(ids)
 
     return F.arrow_udf(decode, "string")(ids)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from tessera.llm.files import read_bytes
+from tessera.llm.kept import kept
 from tessera.llm.pieces import PieceTable, sums
 from tessera.llm.words import BLOCK_BYTES, byte_ranges, text_bytes
 from tessera.session import ship_package
@@ -23,7 +24,6 @@ from tessera.sources.tables import load_table
 
 SPACE = "▁"  # how the library writes a space; in a text it means one, too
 _PART = re.compile(" +[^ ]*")
-_COUNTERS: dict[int, "_Counter"] = {}
 
 
 class _Counter:
@@ -65,15 +65,13 @@ def token_count(spark: SparkSession, text: Column, model_path: str) -> Column:
     """
     ship_package(spark)
     model = spark.sparkContext.broadcast(read_bytes(spark, model_path))
-    key = model.id if hasattr(model, "id") else id(model)
 
     def count(texts: pa.Array) -> pa.Array:
-        if key not in _COUNTERS:
-            _COUNTERS[key] = _Counter(model.value)
         _, offsets = text_bytes(texts)
         out = []
-        for row, end in byte_ranges(offsets, BLOCK_BYTES):
-            out.extend(_COUNTERS[key].counts([t or "" for t in texts[row:end].to_pylist()]))
+        with kept(("counter", hash(model.value)), lambda: _Counter(model.value)) as counter:
+            for row, end in byte_ranges(offsets, BLOCK_BYTES):
+                out.extend(counter.counts([t or "" for t in texts[row:end].to_pylist()]))
         return pa.array(out, pa.int64())
 
     return F.arrow_udf(count, "bigint")(text)
