@@ -22,10 +22,6 @@ QUARTILES = (0.25, 0.5, 0.75)
 # Statistics that grouped_stat accepts, by the names users pass.
 GROUPED_STATS = ("mean", "median", "std", "var", "min", "max")
 
-# Upper bound on the levels collected for a pivot; the same default as Spark's
-# own spark.sql.pivotMaxValues.
-MAX_PIVOT_LEVELS = 10_000
-
 
 def _keys(keys: str | Sequence[str] | None) -> list[str]:
     if keys is None:
@@ -132,35 +128,28 @@ def grouped_stat(df: DataFrame, value: str, by: str | Sequence[str], stats: Sequ
     return src.groupBy(*[col(k) for k in keys]).agg(*[_stat_expr(s, col(value)).alias(s) for s in stats])
 
 
-def collect_levels(df: DataFrame, column: str, limit: int = MAX_PIVOT_LEVELS) -> list:
-    """Sorted distinct non-NULL values of a column, refusing more than ``limit``."""
-    c = col(column)
-    rows = df.filter(c.isNotNull()).select(c.alias("v")).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"column {column!r} has more than {limit} levels")
-    return sorted(r["v"] for r in rows)
+def full_grid(cells: DataFrame, rows: Sequence[str], column: str) -> DataFrame:
+    """``cells`` (one per tuple of row keys and column level), completed to every pair of the non-NULL ones.
+
+    Added pairs are NULL in all other columns. The levels are gathered within the query, whatever their number.
+    """
+    keys = [col(k) for k in rows]
+    levels = cells.agg(F.collect_set(col(column))).scalar()
+    known = cells.select(*keys).distinct()
+    for k in keys:
+        known = known.filter(k.isNotNull())
+    grid = known.select(*keys, F.explode(levels).alias(column))
+    return grid.join(cells, [*rows, column], "left")
 
 
-def pivot_stats(df: DataFrame, value: str, row: str, column: str, stats: Sequence[str] = ("mean", "median", "std"),
-                levels: Sequence | None = None) -> DataFrame:
+def pivot_stats(df: DataFrame, value: str, row: str, column: str,
+                stats: Sequence[str] = ("mean", "median", "std")) -> DataFrame:
     """Statistics of ``value`` over every (row level, column level) pair, long form.
 
     Every pair of a non-NULL row level and a non-NULL column level appears,
-    including pairs with no rows, whose statistics are NULL. The column levels
-    are a bounded list; the grid is built with a pivot (one aggregation with a
-    conditional aggregate per level), not a cross join.
+    including pairs with no rows, whose statistics are NULL.
     """
-    lv = list(levels) if levels is not None else collect_levels(df, column)
-    src = df.filter(col(row).isNotNull())
-    aggs = [_stat_expr(s, col(value)).alias(s) for s in stats]
-    wide = src.groupBy(col(row)).pivot(quote_name(column), lv).agg(*aggs)
-    entries = []
-    for i, level in enumerate(lv):
-        names = [f"{level}_{s}" for s in stats] if len(stats) > 1 else [str(level)]
-        fields = [F.lit(level).alias(column)]
-        fields += [F.col(quote_name(n)).alias(s) for n, s in zip(names, stats)]
-        entries.append(F.struct(*fields))
-    return wide.select(col(row), F.inline(F.array(*entries)))
+    return full_grid(grouped_stat(df, value, [row, column], stats, drop_null_keys=False), [row], column)
 
 
 def quote_name(name: str) -> str:
@@ -182,30 +171,20 @@ def crosstab(
     ``margins``: (p, All) per p, (All, ..., i) per i and (All, ..., All).
     With several row keys there is one All row and one All column and no
     subtotals. A real level equal to ``all_label`` would be ambiguous and is
-    rejected. The P x I grid comes from a pivot over the bounded column levels.
+    rejected.
     """
     row_keys = _keys(rows)
     src = df
     for k in row_keys + [column]:
         src = src.filter(col(k).isNotNull())
-    levels = collect_levels(src, column)
     if margins:
-        if all_label in levels:
-            raise ValueError(f"column {column!r} has a real level named {all_label!r}")
-        found = src.agg(*[F.max((col(k).cast("string") == F.lit(all_label)).cast("int")).alias(f"__all{i}")
-                          for i, k in enumerate(row_keys)]).first()
-        for i, k in enumerate(row_keys):
-            if found[f"__all{i}"]:
+        found = src.agg(*[F.max(col(k).cast("string") == all_label) for k in row_keys + [column]]).first()
+        for k, real in zip(row_keys + [column], found):
+            if real:
                 raise ValueError(f"column {k!r} has a real level named {all_label!r}")
-    wide = src.groupBy(*[col(k) for k in row_keys]).pivot(quote_name(column), levels).count()
-    cells = wide.select(
-        *[col(k) for k in row_keys],
-        F.inline(F.array(*[
-            F.struct(F.lit(lv).cast("string").alias(column),
-                     F.coalesce(F.col(quote_name(lv)), F.lit(0)).cast("bigint").alias("count"))
-            for lv in levels
-        ])),
-    )
+    keys = [col(k) for k in row_keys]
+    cells = full_grid(src.groupBy(*keys, col(column)).agg(F.count("*").alias("count")), row_keys, column)
+    cells = cells.select(*keys, col(column).cast("string").alias(column), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
     if not margins:
         return cells
     typed_rows = [col(k).cast("string").alias(k) for k in row_keys]

@@ -109,3 +109,16 @@ def test_pivot_stats_keeps_empty_cells(spark):
     got = {(r[0], r[1]): (r["mean"], r["std"]) for r in SM.pivot_stats(df, "v", "surface", "roof").collect()}
     assert got[("grass", "open")] == (None, None)
     assert got[("grass", "dome")] == (1.0, None) and got[("turf", "open")][0] == 4.0
+
+
+def test_pivot_stats_keeps_levels_that_only_meet_null(spark):
+    df = spark.createDataFrame([("grass", None, 1.0), ("turf", "open", 3.0), (None, "dome", 5.0)],
+                               "surface string, roof string, v double")
+    got = {(r[0], r[1]): r["mean"] for r in SM.pivot_stats(df, "v", "surface", "roof").collect()}
+    assert got == {("grass", "open"): None, ("grass", "dome"): None, ("turf", "open"): 3.0, ("turf", "dome"): None}
+
+
+def test_crosstab_takes_any_number_of_levels(spark):
+    df = spark.range(12_000).selectExpr("id AS level", "id % 2 AS side")
+    cells = SM.crosstab(df, "side", "level", margins=False)
+    assert cells.agg({"count": "sum"}).first()[0] == 12_000 and cells.count() == 24_000
