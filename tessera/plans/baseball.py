@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import divide
 from tessera.operators import relational as R
-from tessera.sources.tables import load_table
+from tessera.sources.tables import load_table, register_tables
 
 PITCHING_TOTALS = ["GS", "G", "W", "L", "IPouts", "CG", "SHO", "SV"]
 BATTING_TOTALS = ["AB", "R", "H", "HR", "RBI", "BB", "SO"]
@@ -109,6 +109,36 @@ def hof_pitcher_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.outer_merge(pitching_totals(pitching, hof), pitcher_batting_totals(hof, pitching, batting), "playerID")
 
 
+# Everyone ever on a ballot. Each table is summed per person before the joins, so that no row counts twice.
+CANDIDATE_CAREERS_SQL = """
+WITH ballots AS (
+  SELECT playerID, min(yearid) AS first_year, count(DISTINCT yearid) AS ballot_years,
+         max(CASE WHEN ballots > 0 THEN votes / ballots END) AS best_share,
+         min(CASE WHEN inducted = 'Y' THEN yearid END) AS inducted_year
+  FROM hall_of_fame GROUP BY playerID),
+bat AS (SELECT playerID, sum(H) AS H, sum(HR) AS HR FROM batting GROUP BY playerID),
+pitch AS (SELECT playerID, sum(W) AS W, sum(SO) AS SO FROM pitching GROUP BY playerID),
+managed AS (SELECT playerID, sum(W) AS W, sum(L) AS L FROM managers GROUP BY playerID)
+SELECT b.playerID, b.first_year, b.ballot_years, b.best_share, b.inducted_year,
+       CAST(bat.H AS BIGINT) AS bat_H, CAST(bat.HR AS BIGINT) AS bat_HR,
+       CAST(pitch.W AS BIGINT) AS pitch_W, CAST(pitch.SO AS BIGINT) AS pitch_SO,
+       CAST(managed.W AS BIGINT) AS managed_W, CAST(managed.L AS BIGINT) AS managed_L
+FROM ballots b
+LEFT JOIN bat ON bat.playerID = b.playerID
+LEFT JOIN pitch ON pitch.playerID = b.playerID
+LEFT JOIN managed ON managed.playerID = b.playerID
+"""
+
+
+def hof_candidate_careers(spark: SparkSession, folder: str, query: str = CANDIDATE_CAREERS_SQL) -> DataFrame:
+    """Ballot history of every hall-of-fame candidate beside batting, pitching and managing totals.
+
+    The four tables are registered under their own names; ``query`` may be any SQL text over them.
+    """
+    register_tables(spark, folder, ["hall_of_fame", "batting", "pitching", "managers"])
+    return spark.sql(query)
+
+
 # Reference SQL for the baseball jobs, for comparison in tests.
 HOF_INDUCTEES_SQL = "SELECT playerID, yearid, category FROM hall_of_fame WHERE inducted = 'Y'"
 TEAM_MANAGERS_DISTINCT_SQL = "SELECT DISTINCT playerID FROM managers WHERE teamID = 'PIT'"

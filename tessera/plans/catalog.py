@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.catalog import schema_table
+from tessera.sources.catalog import schema_table, table_sizes
 from tessera.sources.tables import register_tables
 
 # Input tables of the analyses in this package.
@@ -19,6 +19,12 @@ def table_schema(spark: SparkSession, folder: str) -> DataFrame:
     return schema_table(spark, register_tables(spark, folder, INPUT_TABLES))
 
 
+def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Register every input table and list all registered tables with their size and repeated rows."""
+    register_tables(spark, folder, INPUT_TABLES)
+    return table_sizes(spark)
+
+
 # Reference SQL for the column listing, from DuckDB's catalog with Spark's type names.
 TABLE_SCHEMA_SQL = """
 SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
@@ -28,3 +34,11 @@ SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
 FROM information_schema.columns
 WHERE table_name IN (""" + ", ".join(f"'{t}'" for t in INPUT_TABLES) + """)
 """
+
+# Reference SQL for the sizes, one part per table.
+TABLE_INVENTORY_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name,
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS column_count,
+       (SELECT count(*) FROM {t}) AS row_count,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows
+""" for t in INPUT_TABLES)

@@ -32,6 +32,7 @@ CASES = [
     (baseball.hof_pitching_totals, baseball.HOF_PITCHING_TOTALS_SQL),
     (baseball.hof_pitcher_batting_totals, baseball.HOF_PITCHER_BATTING_TOTALS_SQL),
     (baseball.hof_pitcher_profile, baseball.HOF_PITCHER_PROFILE_SQL),
+    (baseball.hof_candidate_careers, baseball.CANDIDATE_CAREERS_SQL),
     (football.qb_season_totals, football.QB_SEASON_TOTALS_SQL),
     (football.qb_completion_leaderboard, football.QB_COMPLETION_LEADERBOARD_SQL),
     (football.qb_td_int_leaderboard, football.QB_TD_INT_LEADERBOARD_SQL),
