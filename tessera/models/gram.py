@@ -196,6 +196,8 @@ def elastic_net(m: Moments, l1: float, l2: float, w0: np.ndarray | None = None,
             if biggest <= tol * scale_v:
                 break
             loose = max(loose * 0.01, tol)
+    else:
+        raise RuntimeError(f"coordinate descent did not converge in {max_sweeps} sweeps")
     return _finish(m, np.where(live, v / safe, 0.0))
 
 

@@ -192,3 +192,10 @@ def test_house_unpenalised_points_match_fold_least_squares(spark, sf01):
         rmses.append(np.sqrt(np.mean((y[fold == f] - d[fold == f] @ w) ** 2)))
     got = [r["cv_rmse"] for r in house.house_linear_cv(spark, sf01).collect() if r["regParam"] == 0]
     assert np.allclose(got, np.mean(rmses), rtol=1e-8)
+
+
+def test_power_features_have_all_month_slots_without_december(spark, sf01):
+    rows = power.training_rows(power.read_readings(spark, sf01)).where("Month < 12")
+    row = power.fit_features(rows).transform(rows).select("Month", "month_vec", "features").first()
+    assert len(row["features"]) == len(power.FEATURE_NAMES)
+    assert row["month_vec"].toArray().tolist() == [float(m == row["Month"]) for m in range(12)]
