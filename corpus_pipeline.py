@@ -14,6 +14,7 @@ from tessera.llm.files import tokenizer_file
 from tessera.llm.jaccard import similar_texts
 from tessera.llm.language import fit_languages, has_letter, predict_language
 from tessera.llm.mixture import mixed_documents
+from tessera.llm.rows import one_row_each
 from tessera.llm.substrings import remove_repeats
 from tessera.sources.tables import load_table
 from tessera.workspace import materialize
@@ -28,6 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group whose runs of five words are 80 % the same."""
+    docs = one_row_each(spark, docs)
     groups = similar_texts(spark, docs.select(F.col("doc_id").alias("id"), "text"), size=5, percent=80)
     kept = groups.where("id = component_id").select(F.col("id").alias("doc_id"))
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import numbered_rows
 from tessera.sources.tables import load_table
 from tessera.workspace import materialize
 
@@ -64,15 +65,15 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: a row for each part of a document in a slot.
 
-    sizes: doc_id, source and size, kept in files, as they are read more than once. targets: from
-    source_targets. Returns slot (the order of the mix), doc_id, source, pass (0, then 1 when the source
+    sizes: row (none twice), doc_id, source and size, kept in files, as they are read more than once. targets:
+    from source_targets. Returns slot (the order of the mix), row, doc_id, source, pass (0, then 1 when the source
     is gone through again), first_word (from 0) and words. A source gives its target, rounded; documents
     without a word take no part. The same input and seed give the same mix.
     """
     targets = targets.withColumn("goal", F.round("target").cast("bigint")).where("goal > 0")
     total, n = targets.agg(F.sum("goal"), F.count("*")).first()
     if not total:
-        return spark.createDataFrame([], "slot bigint, doc_id bigint, source string, pass int, first_word bigint, words bigint")
+        return spark.createDataFrame([], "slot bigint, row bigint, doc_id bigint, source string, pass int, first_word bigint, words bigint")
 
     # Each source holds a stretch of [0, 1). Slots find theirs by cell, so the two join on equal values.
     cells = max(CELLS, 4 * n)
@@ -97,7 +98,7 @@ def mix_sources(
     buckets = -(-sizes.count() // BUCKET_ROWS)
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
     docs = docs.withColumn("_draw", draw).withColumn("_bucket", F.pmod(F.shiftright("_draw", 20), F.lit(buckets)))
-    docs = _running(docs, "_bucket", ["_draw", "doc_id", "size"], F.col("size"), "start")
+    docs = _running(docs, "_bucket", ["_draw", "doc_id", "size", "row"], F.col("size"), "start")
     docs = docs.withColumn("pass", F.explode(F.array(F.lit(0), F.lit(1))))
     docs = docs.withColumn("start", F.col("start") + F.col("pass") * F.col("source_size"))
     docs = docs.withColumn("end", F.least(F.col("start") + F.col("size"), F.col("goal"))).where("start < end")
@@ -107,7 +108,7 @@ def mix_sources(
     docs = docs.withColumn("from", F.greatest("start", edge(F.col("rank"))))
     docs = docs.withColumn("words", F.least("end", edge(F.col("rank") + 1)) - F.col("from")).where("words > 0")
     return docs.join(slots, ["place", "rank"]).select(
-        "slot", "doc_id", "source", "pass", (F.col("from") - F.col("start")).alias("first_word"), "words"
+        "slot", "row", "doc_id", "source", "pass", (F.col("from") - F.col("start")).alias("first_word"), "words"
     )
 
 
@@ -119,28 +120,30 @@ def mixed_documents(
     A document taken twice is there twice, and one that its source's target leaves out isn't there. The
     last one that a source gives may be cut after a word. n_chars, if there, is counted again then.
     """
-    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), spark, "mixture-sizes")
+    columns, docs = docs.columns, numbered_rows(spark, docs)
+    sizes = materialize(docs.select("row", "doc_id", "source", word_count(F.col("text")).alias("size")), spark, "mixture-sizes")
     targets = materialize(source_targets(sizes, list(weights), share, most), spark, "mixture-targets")
-    taken = mix_sources(spark, sizes, targets).groupBy("doc_id", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("_words"))
-    taken = taken.join(sizes.select("doc_id", "size"), "doc_id").select("doc_id", "_slot", "_words", (F.col("_words") < F.col("size")).alias("_cut"))
+    taken = mix_sources(spark, sizes, targets).groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("_words"))
+    taken = taken.join(sizes.select("row", "size"), "row").select("row", "_slot", "_words", (F.col("_words") < F.col("size")).alias("_cut"))
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     text = F.when(F.col("_cut"), F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")).otherwise(F.col("text"))
-    mixed = docs.join(taken, "doc_id").withColumn("text", text)
-    if "n_chars" in docs.columns:
+    mixed = docs.join(taken, "row").withColumn("text", text)
+    if "n_chars" in columns:
         mixed = mixed.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id").select(docs.columns)
+    return mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id").select(columns)
 
 
 def document_mixture(
     spark: SparkSession, folder: str, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes, repeats counted."""
-    docs = load_table(spark, folder, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), spark, "mixture-sizes")
+    docs = load_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # Written once, these numbers need no order.
+    sizes = materialize(docs.withColumn("row", F.monotonically_increasing_id()), spark, "mixture-sizes")
     targets = materialize(source_targets(sizes, list(weights), share, most), spark, "mixture-targets")
-    taken = mix_sources(spark, sizes, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = mix_sources(spark, sizes, targets).groupBy("row").agg(F.sum("words").alias("taken"))
     return (
-        sizes.join(taken, "doc_id", "left").alias("d")
+        sizes.join(taken, "row", "left").alias("d")
         .join(targets.alias("t"), F.expr("d.source <=> t.source"))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
     )

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import numbered_rows
 from tessera.llm.words import TextBlock, mix, text_blocks
 from tessera.session import ship_package
 from tessera.sources.tables import load_table
@@ -78,7 +79,7 @@ def text_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Passages of `docs` (row, text) that a smaller row has, too: row, start and end in bytes, and words.
+    """Passages of `docs` (row, text; no row twice) that a smaller row has, too: row, start and end in bytes, and words.
 
     Whole chunks are found, so a passage keeps some words at each end, seven or eight on average. What is
     left must have `least_words`: nearly all passages of more than 50 words are found, and none of fewer than
@@ -93,14 +94,15 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least_words: int = 20)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """`docs` (doc_id, text and any other columns) without passages that a document with a smaller id has.
+    """`docs` (doc_id, text and any other columns) without passages that an earlier row has, in the order of doc_id.
 
     Adds `removed`, the byte ranges that were cut, or null. n_chars, if there, is counted again for texts that
-    were cut. A text that is all repeats becomes empty; null stays null. Rows of one doc_id are one document.
+    were cut. A text that is all repeats becomes empty; null stays null. So of a row that is there twice, one keeps its text.
     """
-    spans = repeated_spans(spark, docs.select(F.col("doc_id").alias("row"), "text"), least_words)
-    spans = spans.groupBy(F.col("row").alias("doc_id")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    docs = docs.drop("removed").join(spans, "doc_id", "left")
+    docs = numbered_rows(spark, docs.drop("removed"))
+    spans = repeated_spans(spark, docs, least_words)
+    spans = spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    docs = docs.join(spans, "row", "left").drop("row")
     start = lambda k: F.when(k > 0, F.col("removed")[k - 1]["end"]).otherwise(0)
     end = lambda k: F.when(k < F.size("removed"), F.get("removed", k)["start"]).otherwise(F.octet_length("text"))
     part = lambda k: F.substring(F.col("text").cast("binary"), (start(k) + 1).cast("int"), (end(k) - start(k)).cast("int"))

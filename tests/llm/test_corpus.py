@@ -93,6 +93,24 @@ def test_mixture_meets_targets_and_repeats(spark, sf01, odd_docs):
     assert mixture.mixed_documents(spark, odd_docs.where("false")).count() == 0
 
 
+def test_mixture_takes_a_row_that_is_there_twice_as_two(spark, scratch):
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(100)), "s") for i in (1, 1, 2, 3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = mixture.document_mixture(spark, scratch).collect()
+    assert sorted(r["doc_id"] for r in rows) == [1, 1, 2, 3]
+    assert sum(r["taken"] for r in rows) == 600 and all(r["taken"] <= 200 for r in rows)
+    mixed = [r["text"] for r in mixture.mixed_documents(spark, docs).collect()]
+    assert sum(len(t.split()) for t in mixed) == 600 and len(mixed) <= 8
+
+
+def test_near_copies_keep_one_of_equal_rows(spark):
+    docs = spark.createDataFrame([(i, f"{i} one two three four five six") for i in (1, 1, 2)], "doc_id long, text string")
+    docs = docs.union(spark.createDataFrame([(3, "something else altogether")], docs.schema))
+    got = corpus_pipeline.remove_near_copies(spark, docs, "")
+    assert sorted(r["doc_id"] for r in got.collect()) == [1, 2, 3]
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     # Made up for the test: copies, an archive within a page, letters of many bytes at a chunk's end.
     pages = [None, "", "short", "short", "p" * 100, "p" * 100, "\u65e5" * 90_000, "\u65e5" * 90_000, "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n" * 9]

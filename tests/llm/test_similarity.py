@@ -79,6 +79,15 @@ def test_long_shared_passages_go_and_all_else_stays(spark):
     assert remove_repeats(spark, docs.where("false")).count() == 0
 
 
+def test_passages_go_from_rows_that_are_there_twice(spark):
+    passage = _text(200)
+    rows = [(1, f"{_text(60)} {passage}"), (2, f"{_text(60)} {passage} {_text(60)}")]
+    docs = spark.createDataFrame([*rows, *rows], "doc_id long, text string")
+    got = sorted((r["doc_id"], len(r["text"].split())) for r in remove_repeats(spark, docs).collect())
+    assert [i for i, _ in got] == [1, 1, 2, 2]
+    assert got[0][1] == 0 and got[1][1] == 260 and got[2][1] == 0 and 120 <= got[3][1] < 170
+
+
 def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(3000, 24)) + 2 * random.normal(size=(12, 24))[random.integers(0, 12, 3000)]
