@@ -54,10 +54,27 @@ def test_quality_counts_equal_a_plain_count(spark, odd_docs):
     assert quality.judge_texts(spark, odd_docs.where("false")).count() == 0
 
 
-def test_letter_model_gives_probabilities():
-    counts = np.random.default_rng(1).poisson(0.3, quality.GRAMS)
-    logs = quality.LetterModel(counts).log_chance(np.arange(quality.CLASSES * 50))
-    assert np.allclose(np.exp(logs).reshape(-1, quality.CLASSES).sum(1), 1)
+def test_letter_chances_add_up_to_one(spark):
+    letters = np.random.default_rng(1).choice([*"a\u0436\u65e5\U0001f600"], 90_000, p=[0.4, 0.3, 0.2, 0.1])
+    found = quality.letter_chances(spark, spark.createDataFrame([("".join(letters),)], "text string")).toPandas()
+    assert len(found) == 4**4 and found["n"].sum() == 89_997
+    assert np.allclose(found.groupby("context")["chance"].sum(), 1) and found["held"].between(0, 1, "neither").all()
+
+
+@pytest.mark.parametrize("common", [quality.COMMON, 500])
+def test_random_letters_fail_in_any_script(spark, monkeypatch, common):
+    # Made up for the test: words of Cyrillic and Chinese characters, and a text of each with its letters shuffled.
+    monkeypatch.setattr(quality, "COMMON", common)
+    draw, rows = np.random.default_rng(3), []
+    for lang, start, n in (("ru", 0x430, 32), ("zh", 0x4E00, 800)):
+        words = ["".join(map(chr, start + draw.integers(0, n, draw.integers(3, 9)))) for _ in range(300)]
+        texts = [" ".join(draw.choice(words, 200)) for _ in range(60)]
+        letters = iter(draw.permutation([*texts[0].replace(" ", "")]))
+        texts[0] = "".join(c if c == " " else next(letters) for c in texts[0])
+        rows += [(k, t, lang) for k, t in enumerate(texts)]
+    got = quality.judge_texts(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r["kept"] for r in got if r["doc_id"] == 0)
+    assert sum(r["kept"] for r in got) >= 114
 
 
 def test_likelihoods(spark, odd_docs):
