@@ -2,8 +2,8 @@
 
 Written tables go under the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so every executor can reach them and lineage can be
-cut by reading a written table back. Each run gets a fresh sub-folder; nothing
-is ever deleted.
+cut by reading a written table back. Each run gets a fresh sub-folder. Only
+tables that a job wrote on the way to a result are deleted, once it is written.
 """
 
 from __future__ import annotations
@@ -11,8 +11,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders written by the innermost :func:`settle` that is at work.
+_ON_THE_WAY: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,5 +50,28 @@ def materialize(df, spark: SparkSession, job: str):
     shuffles. Use it where one prepared table feeds many aggregations.
     """
     path = run_dir(spark, job)
+    if (written := _ON_THE_WAY.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def settle(spark: SparkSession, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write the table that ``build()`` describes, then delete those that it wrote with :func:`materialize`.
+
+    Use it where a small result comes from large intermediate tables, which would
+    otherwise stay on disk for as long as the result is in use.
+    """
+    written: list[str] = []
+    before = _ON_THE_WAY.set(written)
+    try:
+        result = materialize(build(), spark, job)
+        kept = written.pop()
+    finally:
+        _ON_THE_WAY.reset(before)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    if (outer := _ON_THE_WAY.get()) is not None:
+        outer.append(kept)
+    return result
