@@ -29,13 +29,16 @@ BATCH_BYTES = 8 << 20
 
 
 def _cuts(data: memoryview, start: int, end: int, most: int) -> Iterator[tuple[int, int]]:
-    """Ranges of at most `most` bytes that end with a letter and never hold VERSION, which starts a record."""
+    """Ranges of at most `most` bytes that end with a letter and never hold VERSION, which starts a record.
+
+    Nor does a range with the line break that closes its record.
+    """
     mark = VERSION.encode()
     while True:
         stop = min(start + most, end)
         while stop < end and data[stop] & 0xC0 == 0x80:
             stop -= 1
-        if (found := bytes(data[start:stop]).find(mark)) >= 0:
+        if (found := (bytes(data[start:stop]) + b"\r\n").find(mark)) >= 0:
             stop = start + found + 4
         yield start, stop
         if stop >= end:

@@ -215,14 +215,27 @@ def bpe_decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def bpe_round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """Token ids of a text column and what they decode to, as struct<ids, decoded>; each text is encoded once."""
+    ship_package(spark)
+    content = spark.sparkContext.broadcast(read_bytes(spark, vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        with kept(("encoder", hash(content.value)), lambda: WordEncoder(content.value)) as encoder:
+            ids = encoder.encode(texts)
+        with kept(("decoder", hash(content.value)), lambda: Decoder(content.value)) as decoder:
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(there_and_back, "ids array<int>, decoded string")(text)
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Documents with their token ids and what those decode to, in columns `ids` and `decoded`.
 
     Columns of those names are replaced.
     """
-    vocabulary = vocabulary or tokenizer_file("word_bpe_49k.json")
-    docs = docs.withColumn("ids", bpe_encode(spark, F.col("text"), vocabulary))
-    return docs.withColumn("decoded", bpe_decode(spark, F.col("ids"), vocabulary))
+    trip = bpe_round_trip(spark, F.col("text"), vocabulary or tokenizer_file("word_bpe_49k.json"))
+    return docs.withColumns({"ids": trip["ids"], "decoded": trip["decoded"]})
 
 
 def document_token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.words import TextBlock, mix, shingle_hashes, text_blocks
 from tessera.session import ship_package
 from tessera.sources.tables import load_table
-from tessera.workspace import materialize
+from tessera.workspace import materialize, settle
 
 #: Counters for how common n-grams are. They only order them, so shared counters do no harm.
 COUNTER_BITS = 24
@@ -123,6 +123,10 @@ def similar_texts(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     link. Rows of one id count as one text each, all with the same component.
     """
     ship_package(spark)
+    return settle(spark, "similar-texts", lambda: _similar_texts(spark, docs, size, percent))
+
+
+def _similar_texts(spark: SparkSession, docs: DataFrame, size: int, percent: int) -> DataFrame:
     counters = spark.sparkContext.broadcast(count_grams(spark, docs.select("text"), size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.rows import numbered_rows
 from tessera.sources.tables import load_table
-from tessera.workspace import materialize
+from tessera.workspace import materialize, settle
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
@@ -121,16 +121,23 @@ def mixed_documents(
     last one that a source gives may be cut after a word. n_chars, if there, is counted again then.
     """
     columns, docs = docs.columns, numbered_rows(spark, docs)
-    sizes = materialize(docs.select("row", "doc_id", "source", word_count(F.col("text")).alias("size")), spark, "mixture-sizes")
-    targets = materialize(source_targets(sizes, list(weights), share, most), spark, "mixture-targets")
-    taken = mix_sources(spark, sizes, targets).groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("words").alias("_words"))
-    taken = taken.join(sizes.select("row", "size"), "row").select("row", "_slot", "_words", (F.col("_words") < F.col("size")).alias("_cut"))
-    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    text = F.when(F.col("_cut"), F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")).otherwise(F.col("text"))
-    mixed = docs.join(taken, "row").withColumn("text", text)
+
+    def taken() -> DataFrame:
+        sizes = docs.select("row", "doc.doc_id", "doc.source", word_count(F.col("doc.text")).alias("size"))
+        sizes = materialize(sizes, spark, "mixture-sizes")
+        targets = materialize(source_targets(sizes, list(weights), share, most), spark, "mixture-targets")
+        parts = mix_sources(spark, sizes, targets).groupBy("row", "pass").agg(F.min("slot").alias("slot"), F.sum("words").alias("words"))
+        return parts.join(sizes.select("row", "size"), "row").select("row", "slot", "words", (F.col("words") < F.col("size")).alias("cut"))
+
+    whole = F.col("doc.text")
+    words = F.split(F.regexp_replace(whole, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    text = F.when(F.col("cut"), F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")).otherwise(whole)
+    mixed = docs.join(settle(spark, "mixture-parts", taken), "row").withColumn("text", text)
+    mixed = mixed.repartitionByRange("slot", "doc.doc_id").sortWithinPartitions("slot", "doc.doc_id")
+    changed = {"text": F.col("text")}
     if "n_chars" in columns:
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id").select(columns)
+        changed["n_chars"] = F.when(F.col("cut"), F.length("text").cast("bigint")).otherwise(F.col("doc.n_chars"))
+    return mixed.select([changed.get(c, F.col("doc")[c]).alias(c) for c in columns])
 
 
 def document_mixture(

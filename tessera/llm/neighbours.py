@@ -127,6 +127,11 @@ def nearest_neighbours(
     ship_package(spark)
     rows = vectors.withColumn("_query", F.coalesce(queries, F.lit(False)))
     rows = rows.select("id", "_query", F.col("vector").cast("array<double>").alias("vector")).where(usable(F.col("vector")))
+    # Squares of very small or large components would leave the range of a double. A power of two changes no digit.
+    largest = F.array_max(F.transform("vector", F.abs))
+    scale = F.pow(F.lit(2.0), F.least(-F.floor(F.log2(largest)), F.lit(1000)))
+    odd = (largest < 1e-100) | (largest > 1e100)
+    rows = rows.withColumn("vector", F.when(odd, F.transform("vector", lambda x: x * scale)).otherwise(F.col("vector")))
     rows = materialize(rows.withColumn("key", F.sha2(F.to_json("vector"), 256)), spark, "vector-rows")
     width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     rows = rows.where(F.size("vector") == (width["width"] if width else 0))

@@ -9,15 +9,15 @@ from tessera.workspace import materialize
 
 
 def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """`docs` with `row`, a number that no other row has and that rises with doc_id.
+    """Each row of `docs` as a struct `doc`, with `row`, a number that no other row has and that rises with doc_id.
 
     Where every row has a doc_id of its own, that is the number. Any other table is sorted and written
     once, so that its numbers are the same each time it is read.
     """
     if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.withColumn("row", F.col("doc_id"))
-    docs = docs.withColumn("_read", F.monotonically_increasing_id())
-    docs = docs.repartitionByRange("doc_id", "_read").sortWithinPartitions("doc_id", "_read").drop("_read")
+        return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("row"))
+    docs = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("read"))
+    docs = docs.repartitionByRange("doc.doc_id", "read").sortWithinPartitions("doc.doc_id", "read").drop("read")
     return materialize(docs.withColumn("row", F.monotonically_increasing_id()), spark, "numbered-rows")
 
 

@@ -19,7 +19,7 @@ from tessera.llm.rows import numbered_rows
 from tessera.llm.words import TextBlock, mix, text_blocks
 from tessera.session import ship_package
 from tessera.sources.tables import load_table
-from tessera.workspace import materialize
+from tessera.workspace import materialize, settle
 
 #: A word may start a chunk when this many leading bits of the hash before it are 0 ...
 CUT_BITS = 2
@@ -93,25 +93,31 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least_words: int = 20)
     return runs.where(F.col("words") >= least_words).drop("run")
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 20) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 20, report: str | None = "removed") -> DataFrame:
     """`docs` (doc_id, text and any other columns) without passages that an earlier row has, in the order of doc_id.
 
-    Adds `removed`, the byte ranges that were cut, or null. n_chars, if there, is counted again for texts that
-    were cut. A text that is all repeats becomes empty; null stays null. So of a row that is there twice, one keeps its text.
+    Column `report` tells the byte ranges that were cut, or is null; it takes the place of one of that name. None
+    adds no column. n_chars, if there, is counted again for texts that were cut. A text that is all repeats becomes
+    empty; null stays null. So of a row that is there twice, one keeps its text.
     """
-    docs = numbered_rows(spark, docs.drop("removed"))
-    spans = repeated_spans(spark, docs, least_words)
-    spans = spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    docs = docs.join(spans, "row", "left").drop("row")
+    columns, docs = docs.columns, numbered_rows(spark, docs)
+
+    def spans() -> DataFrame:
+        found = repeated_spans(spark, docs.select("row", "doc.text"), least_words)
+        return found.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+
+    docs = docs.join(settle(spark, "repeated-passages", spans), "row", "left")
+    whole, cut = F.col("doc.text"), F.col("removed").isNotNull()
     start = lambda k: F.when(k > 0, F.col("removed")[k - 1]["end"]).otherwise(0)
-    end = lambda k: F.when(k < F.size("removed"), F.get("removed", k)["start"]).otherwise(F.octet_length("text"))
-    part = lambda k: F.substring(F.col("text").cast("binary"), (start(k) + 1).cast("int"), (end(k) - start(k)).cast("int"))
+    end = lambda k: F.when(k < F.size("removed"), F.get("removed", k)["start"]).otherwise(F.octet_length(whole))
+    part = lambda k: F.substring(whole.cast("binary"), (start(k) + 1).cast("int"), (end(k) - start(k)).cast("int"))
     parts = F.transform(F.sequence(F.lit(0), F.size("removed")), lambda k: part(k).cast("string"))
-    cut = F.col("removed").isNotNull()
-    docs = docs.withColumn("text", F.when(cut, F.array_join(parts, "")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        docs = docs.withColumn("n_chars", F.when(cut, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return docs
+    docs = docs.withColumn("text", F.when(cut, F.array_join(parts, "")).otherwise(whole))
+    changed = {"text": F.col("text")}
+    if "n_chars" in columns:
+        changed["n_chars"] = F.when(cut, F.length("text").cast("bigint")).otherwise(F.col("doc.n_chars"))
+    out = [changed.get(c, F.col("doc")[c]).alias(c) for c in columns if c != report]
+    return docs.select(*out, *([F.col("removed").alias(report)] if report else []))
 
 
 def document_substrings(spark: SparkSession, folder: str) -> DataFrame:

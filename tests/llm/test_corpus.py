@@ -131,10 +131,11 @@ def test_near_copies_keep_one_of_equal_rows(spark):
 def test_archives_give_back_every_payload(spark, scratch):
     # Made up for the test: copies, an archive within a page, letters of many bytes at a chunk's end.
     pages = [None, "", "short", "short", "p" * 100, "p" * 100, "\u65e5" * 90_000, "\u65e5" * 90_000, "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n" * 9]
+    pages += ["ends with WARC/1.1", "WARC/1.1", "WARC/1.1\r", "-" * (archives.CHUNK_BYTES - 8) + "WARC/1.1 and on"]
     rows = spark.createDataFrame([(i, "http://a.example/\r\nb", p) for i, p in enumerate(pages)], "id long, uri string, payload string")
     archives.write_warc(spark, rows.withColumn("chunk", F.lit(1)), f"{scratch}/warc")
     got = {r["id"]: r for r in archives.read_warc(spark, f"{scratch}/warc").collect()}
-    assert {i: r["refers_to"] for i, r in got.items()} == {0: None, 1: None, 2: None, 3: None, 4: None, 5: 4, 6: None, 7: 6, 8: None}
+    assert {i: r["refers_to"] for i, r in got.items()} == {0: None, 1: None, 2: None, 3: None, 4: None, 5: 4, 6: None, 7: 6, **dict.fromkeys(range(8, 13))}
     for i, page in enumerate(pages):
         payload = (page or "").encode()
         assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())

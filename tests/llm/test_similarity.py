@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.jaccard import link_regions, similar_texts
+from tessera.llm.mixture import mixed_documents
 from tessera.llm.neighbours import nearest_neighbours
 from tessera.llm.substrings import remove_repeats
 
@@ -79,6 +80,15 @@ def test_long_shared_passages_go_and_all_else_stays(spark):
     assert remove_repeats(spark, docs.where("false")).count() == 0
 
 
+def test_columns_of_any_name_keep_their_values(spark):
+    passage = _text(200)
+    docs = spark.createDataFrame([(k, f"{_text(60)} {passage}", 7, 8, "s") for k in (1, 2)], "doc_id long, text string, row int, removed int, source string")
+    for got in (remove_repeats(spark, docs, report=None), mixed_documents(spark, docs)):
+        assert got.columns == docs.columns and {(r["row"], r["removed"]) for r in got.collect()} == {(7, 8)}
+    got = remove_repeats(spark, docs).orderBy("doc_id").collect()
+    assert got[0]["removed"] is None and len(got[1]["removed"]) == 1 and got[1]["row"] == 7
+
+
 def test_passages_go_from_rows_that_are_there_twice(spark):
     passage = _text(200)
     rows = [(1, f"{_text(60)} {passage}"), (2, f"{_text(60)} {passage} {_text(60)}")]
@@ -106,3 +116,14 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     assert hits >= 0.9 * 5 * 60
     assert got[got.query_id == 1050].sort_values("rank")["id"].tolist() == [1000, 1001, 1002, 1003, 1004]
     assert nearest_neighbours(spark, table.where("false"), F.lit(True)).count() == 0
+
+
+def test_vectors_of_any_length_have_neighbours(spark):
+    random = np.random.default_rng(3)
+    plain = random.normal(size=(8, 6))
+    want = None
+    for scale in (1.0, 1e-200, 1e200, 1e-310):
+        table = spark.createDataFrame([(i, (v * scale).tolist()) for i, v in enumerate(plain)], "id long, vector array<double>")
+        got = [(r["query_id"], r["rank"], r["id"]) for r in nearest_neighbours(spark, table, F.lit(True)).orderBy("query_id", "rank").collect()]
+        want = want or got
+        assert len(got) == 40 and got == want
