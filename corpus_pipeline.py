@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bpe import bpe_encode
-from tessera.llm.files import tokenizer_file
+from tessera.llm.bpe import encode_documents
 from tessera.llm.jaccard import similar_texts
 from tessera.llm.language import fit_languages, has_letter, predict_language
 from tessera.llm.mixture import mixed_documents
@@ -37,7 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without long passages that an earlier one has."""
-    return remove_repeats(spark, docs).select(docs.columns)
+    return remove_repeats(spark, docs, report=None)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +45,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with their number."""
-    ids = bpe_encode(spark, F.col("text"), tokenizer_file("word_bpe_49k.json"))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
+    """Token ids of every document, their number, and the SHA-256 of what they decode to."""
+    docs = encode_documents(spark, docs.select("doc_id", "lang", "source", "text"))
+    return docs.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
