@@ -19,7 +19,7 @@ BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -54,7 +54,7 @@ class TextBlock:
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets
         solid = np.zeros(len(data) + 2, bool)
-        np.logical_not(_SPACE[data], out=solid[1:-1])
+        np.logical_not(WHITE[data], out=solid[1:-1])
         begins = solid[1:-1] & ~solid[:-2]
         stops = solid[1:-1] & ~solid[2:]
         inner = offsets[(offsets > 0) & (offsets < len(data))]
