@@ -55,6 +55,18 @@ def part_of(ids: np.ndarray) -> np.ndarray:
     return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58)).astype(np.uint8)
 
 
+class _Strings:
+    """Byte strings laid end to end."""
+
+    def __init__(self, strings: list[bytes]):
+        self.lengths = np.array([*map(len, strings)], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(strings), np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        return gather(self.letters, self.starts[ids], self.lengths[ids])
+
+
 class Aligner:
     """Groups and links of texts under a byte-level tokenizer and a SentencePiece model."""
 
@@ -66,67 +78,85 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
         letter = {c: bytes([b]) for b, c in enumerate(byte_letters())}
         special = {i: t.content.encode() for i, t in self.first.get_added_tokens_decoder().items()}
-        self.bytes_a = {i: special.get(i) or b"".join(letter[c] for c in t) for t, i in self.first.get_vocab().items()}
+        names = {i: t for t, i in self.first.get_vocab().items()}
+        self.bytes_a = _Strings([special.get(i) or b"".join([letter[c] for c in names.get(i, "")]) for i in range(max(names) + 1)])
         self.width = self.second.get_piece_size()
-        if (max(self.bytes_a) + 1) * self.width > 1 << 31:
+        if len(self.bytes_a.lengths) * self.width > 1 << 31:
             raise ValueError("the vocabularies have too many pairs of ids")
-        byte = lambda i, piece: bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE, " ").encode()
-        self.bytes_b = [byte(i, self.second.id_to_piece(i)) for i in range(self.width)]
+        pieces = [self.second.id_to_piece(i) for i in range(self.width)]
+        self.bytes_b = _Strings([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
+        self.numerals = _Strings([b"%d," % i for i in range(max(len(names), self.width) + 1)])
         lone = self.second.encode("a ", num_threads=1)
         self._space = lone[len(self.second.encode("a", num_threads=1)) :]
-        self._info: list[tuple[int, int, int, str]] = []
+        self._sizes, self._shown = np.zeros((3, 0), np.int64), []
         self.table = PieceTable(self._encode)
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
-        """Pairs linked in each piece. A piece that the tokens don't spell has -1 in `info` for its groups."""
+        """Pairs linked in each piece. Keeps its numbers of tokens and groups, and the groups as text; -1 groups if tokens don't spell it."""
         if not self.table._numbers:  # the table has started anew
-            self._info.clear()
+            self._sizes, self._shown = np.zeros((3, 0), np.int64), []
         a_ids = [e.ids for e in self.first.encode_batch_fast(pieces, add_special_tokens=False)]
         # The library puts a space before what it encodes.
-        b_ids = self.second.encode([p[1:] for p in pieces], num_threads=1)
-        out, size_a, size_b, width = [], self.bytes_a, self.bytes_b, self.width
-        for piece, a, b in zip(pieces, a_ids, b_ids):
-            if piece == " ":
-                b = self._space
-            raw = piece.encode()
-            if b"".join([size_a[i] for i in a]) != raw or b"".join([size_b[i] for i in b]) != raw:
-                self._info.append((0, 0, -1, ""))
-                out.append([])
-                continue
-            if len(a) == 1 or len(b) == 1:
-                groups = [(a, b)]
-            else:
-                groups, i, j, at, bt, from_a, from_b = [], 0, 0, 0, 0, 0, 0
-                while i < len(a):
-                    at += len(size_a[a[i]])
-                    i += 1
-                    while bt < at:
-                        bt += len(size_b[b[j]])
-                        j += 1
-                    if bt == at:
-                        groups.append((a[from_a:i], b[from_b:j]))
-                        from_a, from_b = i, j
-            self._info.append((len(a), len(b), len(groups), ";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups])))
-            out.append([x * width + y for xs, ys in groups for x in xs for y in ys])
-        return out
-
-    def align(self, texts: list[str | None]) -> tuple[list[tuple[int, int, int, str]], np.ndarray, np.ndarray]:
-        """For each text n_a, n_b, n_groups and its groups as text; then its number of links, and all links' pairs."""
+        b_ids = [self._space if p == " " else ids for p, ids in zip(pieces, self.second.encode([p[1:] for p in pieces], num_threads=1))]
+        raw, odd = [p.encode() for p in pieces], set()
+        while True:
+            ends = np.cumsum([*map(len, raw)])
+            n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a_ids, b_ids))
+            a, b = (np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum())) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+            ends_a, ends_b = np.cumsum(self.bytes_a.lengths[a]), np.cumsum(self.bytes_b.lengths[b])
+            sizes = np.diff(ends, prepend=0)
+            wrong = np.flatnonzero((sums(self.bytes_a.lengths[a], n_a) != sizes) | (sums(self.bytes_b.lengths[b], n_b) != sizes))
+            if not len(wrong):
+                whole = np.frombuffer(b"".join(raw), np.uint8)
+                differs = (self.bytes_a.joined(a) != whole) | (self.bytes_b.joined(b) != whole)
+                wrong = np.unique(np.searchsorted(ends, np.flatnonzero(differs), "right"))
+            if not len(wrong):
+                break
+            for k in wrong.tolist():
+                a_ids[k], b_ids[k], raw[k] = [], [], b""
+                odd.add(k)
+
+        # A group ends where tokens of both sides do; every piece ends one.
+        closes_a, closes_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        last_a, last_b = np.flatnonzero(closes_a), np.flatnonzero(closes_b)
+        in_a, in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        first_a, first_b = last_a + 1 - in_a, last_b + 1 - in_b
+        links = in_a * in_b
+        group = np.repeat(np.arange(len(links)), links)
+        at = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+        pairs = (a[first_a[group] + at // in_b[group]] * self.width + b[first_b[group] + at % in_b[group]]).tolist()
+        piece = np.searchsorted(ends, ends_a[last_a])
+        groups = np.bincount(piece, minlength=len(pieces))
+        cuts = np.cumsum(np.bincount(piece, links, len(pieces)).astype(np.int64), dtype=np.int64).tolist()
+
+        # Both sides' ids in the order in which they are shown, each with the sign after it.
+        order = np.argsort(np.concatenate([2 * np.repeat(np.arange(len(links)), in_a), 2 * np.repeat(np.arange(len(links)), in_b) + 1]), kind="stable")
+        signs = np.concatenate([np.where(closes_a, ord("|"), ord(",")), np.where(closes_b, ord(";"), ord(","))])[order]
+        ids = np.concatenate([a, b])[order]
+        text, stops = self.numerals.joined(ids), np.cumsum(self.numerals.lengths[ids])
+        text[stops - 1] = signs
+        edges, text = np.concatenate([[0], stops])[np.cumsum(n_a + n_b)].tolist(), text.tobytes()
+        self._shown += [text[i : max(i, j - 1)] for i, j in zip([0, *edges], edges)]
+        groups[[*odd]] = -1
+        self._sizes = np.concatenate([self._sizes, [n_a, n_b, groups]], 1)
+        return [pairs[i:j] for i, j in zip([0, *cuts], cuts)]
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+        """For each text n_a, n_b and n_groups, as three rows, and its groups as text; then its number of links, and all links' pairs."""
         # In the model's eyes SPACE is a space, so a text that has one isn't what its tokens spell.
         split = [_PIECE.findall(f" {t}") if t and SPACE not in t else [] for t in texts]
         numbers = self.table.numbers([*chain.from_iterable(split)])
-        info, rows, at = self._info, [], 0
         counts = np.array([len(p) for p in split], np.int64)
-        links = self.table.lengths[numbers]
-        for k, n in enumerate(counts.tolist()):
-            found = [info[i] for i in numbers[at : at + n].tolist()]
-            if n and min(found, key=lambda x: x[2])[2] < 0:
-                found = []
-                links[at : at + n] = 0
-            a, b, groups, shown = zip(*found) if found else ((), (), (), ())
-            rows.append((sum(a), sum(b), sum(groups), ";".join(shown)))
+        odd = sums((self._sizes[2, numbers] < 0).astype(np.int64), counts) > 0
+        if odd.any():
+            numbers, counts = numbers[~np.repeat(odd, counts)], np.where(odd, 0, counts)
+        shown, at, groups = self._shown, 0, []
+        for n in counts.tolist():
+            groups.append(b";".join([shown[i] for i in numbers[at : at + n].tolist()]))
             at += n
-        return rows, sums(links, counts), gather(self.table.ids, self.table.starts[numbers], links)
+        links = self.table.lengths[numbers]
+        sizes = np.stack([sums(row[numbers], counts) for row in self._sizes])
+        return sizes, groups, sums(links, counts), gather(self.table.ids, self.table.starts[numbers], links)
 
 
 def packed(values: np.ndarray, kind: type) -> bytes:
@@ -214,15 +244,16 @@ def _align_documents(spark: SparkSession, docs: DataFrame, first: str | None, se
             _, offsets = text_bytes(batch.column("text"))
             for row, end in byte_ranges(offsets, BLOCK_BYTES):
                 with kept(("aligner", hash(first.value), hash(second.value)), lambda: Aligner(first.value, second.value)) as aligner:
-                    rows, links, pairs = aligner.align(batch.column("text")[row:end].to_pylist())
+                    sizes, groups, links, pairs = aligner.align(batch.column("text")[row:end].to_pylist())
                 held.append((pairs, np.repeat(np.arange(place, place + end - row), links)))
                 size += len(pairs)
-                ids = batch.column("doc_id")[row:end].to_pylist()
-                yield pa.RecordBatch.from_pylist([
-                    {"block": block, "place": place + k, "doc_id": ids[k], "n_a": a, "n_b": b, "n_groups": g, "n_links": int(links[k]),
-                     "groups": shown if show else None, "groups_sha256": shown and hashlib.sha256(shown.encode()).hexdigest()}
-                    for k, (a, b, g, shown) in enumerate(rows)
-                ], fields)
+                columns = {
+                    "block": np.full(end - row, block), "place": np.arange(place, place + end - row), "doc_id": batch.column("doc_id")[row:end],
+                    **dict(zip(("n_a", "n_b", "n_groups"), sizes)), "n_links": links, "groups": groups if show else [None] * len(groups),
+                    "groups_sha256": [shown and hashlib.sha256(shown).hexdigest() for shown in groups],
+                }
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(end - row, f.type) for f in fields], schema=fields)
                 place += end - row
                 if size > RUN_LINKS:
                     yield from flush()
