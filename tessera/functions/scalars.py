@@ -141,3 +141,15 @@ def safe_log(x: Column | str) -> Column:
     """Natural logarithm; NULL for values <= 0 or NULL."""
     c = _c(x)
     return F.when(c > 0, F.ln(c))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, two timestamps of one kind, fractions kept; no time zone plays a part."""
+    gap = _c(end) - _c(start)
+    days, hours, minutes = (F.extract(F.lit(unit), gap).cast("bigint") for unit in ("DAY", "HOUR", "MINUTE"))
+    return (days * 86400 + hours * 3600 + minutes * 60).cast("double") + F.extract(F.lit("SECOND"), gap).cast("double")
+
+
+def hour_start(time: Column | str) -> Column:
+    """The start of a timestamp's clock hour, as a timestamp without time zone."""
+    return F.concat(F.substring(_c(time).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

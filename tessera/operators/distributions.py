@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.names import col
+from tessera.operators.ranking import exact_quantiles
 from tessera.operators.summaries import quote_name
 
 
@@ -119,27 +120,21 @@ def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5) -> DataF
 
     Quartiles interpolate linearly. The lower whisker is the smallest value
     >= q1 - whisker*iqr, the upper the largest <= q3 + whisker*iqr; outliers
-    lie outside the whiskers. Two aggregations joined on the group key.
+    lie outside the whiskers. Rows are first collapsed to (group, value, count),
+    so only distinct values are sorted and joined. NULL and NaN values are left out.
     """
     x = col(value).cast("double")
-    src = df.filter(col(by).isNotNull() & x.isNotNull()).select(col(by), x.alias("__x"))
-    q = src.groupBy(col(by)).agg(
-        F.percentile(F.col("__x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q")
-    ).select(
-        col(by),
-        F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
+    counts = df.filter(col(by).isNotNull() & x.isNotNull() & ~F.isnan(x)).groupBy(col(by), x.alias("__x")).agg(F.count(F.lit(1)).alias("__n"))
+    q = exact_quantiles(df.sparkSession, df, value, by, [0.25, 0.5, 0.75]).select(
+        col(by), *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3")))
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - whisker * F.col("iqr")
     hi_f = F.col("q3") + whisker * F.col("iqr")
-    joined = src.join(q, on=by, how="inner")
-    agg = joined.groupBy(col(by)).agg(
-        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-        F.first("iqr").alias("iqr"),
+    return counts.join(q, on=by).groupBy(col(by), "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("__x") >= lo_f, F.col("__x"))).alias("lower_whisker"),
         F.max(F.when(F.col("__x") <= hi_f, F.col("__x"))).alias("upper_whisker"),
-        F.count(F.when((F.col("__x") < lo_f) | (F.col("__x") > hi_f), F.lit(1))).alias("n_outliers"),
+        F.coalesce(F.sum(F.when((F.col("__x") < lo_f) | (F.col("__x") > hi_f), F.col("__n"))), F.lit(0)).alias("n_outliers"),
     )
-    return agg
 
 
 def grouped_ols(df: DataFrame, x: str, y: str, by: str | Sequence[str]) -> DataFrame:
@@ -167,6 +162,24 @@ def grouped_ols(df: DataFrame, x: str, y: str, by: str | Sequence[str]) -> DataF
     )
 
 
+def grouped_lines(df: DataFrame, pairs: Sequence[tuple[str, str]], by: str) -> DataFrame:
+    """Least-squares lines y = intercept + slope * x of several (x, y) pairs per group, from one aggregation.
+
+    Each line uses the rows that have both values, NaN counting as missing. One row per group and pair: ``<by>, x, y,
+    n, slope, intercept``; the last two are NULL when x has fewer than two different values.
+    """
+    lines = []
+    for i, (x, y) in enumerate(pairs):
+        both = (~F.isnan(col(x))) & (~F.isnan(col(y)))
+        xv, yv = F.when(both, col(x).cast("double")), F.when(both, col(y).cast("double"))
+        slope = F.when(F.min(F.when(yv.isNotNull(), xv)) < F.max(F.when(yv.isNotNull(), xv)), F.regr_slope(yv, xv))
+        lines.append(F.struct(
+            F.lit(x).alias("x"), F.lit(y).alias("y"), F.regr_count(yv, xv).alias("n"), slope.alias("slope"),
+            (F.regr_avgy(yv, xv) - slope * F.regr_avgx(yv, xv)).alias("intercept"),
+        ))
+    return df.groupBy(col(by)).agg(F.array(*lines).alias("__lines")).select(col(by), F.inline("__lines"))
+
+
 def approx_quartiles(df: DataFrame, value: str, by: str | Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate q25, q50, q75 per group with a bounded-memory sketch.
 

@@ -20,7 +20,7 @@ from tessera.operators.cleaning import replace_sentinel
 from tessera.plans.memo import remember
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import table_path, table_stream_path
-from tessera.workspace import run_dir
+from tessera.workspace import materialize, run_dir
 
 # Raw column name -> cleaned name for the renamed measures.
 MEASURE_RENAMES = {
@@ -340,6 +340,48 @@ AIR_STATION_MISSING_RATES_SQL = _CLEANED_READINGS_SQL + " UNION ALL ".join(
 )
 
 
+# ----------------------------------------------------------------- gaps
+
+# Each sensor and the reference analyser it is calibrated against.
+ANALYSERS = [("CO", "CO_GT"), ("NMHC", "NMHC_GT"), ("NOx", "NOx_GT"), ("NO2", "NO2_GT")]
+
+
+def fill_gaps(clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """Analyser values of cleaned readings, gaps filled from the station's calibration ``lines``.
+
+    A value that is present stays as it is. ``lines`` has one row per station and pair, few against the readings,
+    so each reading meets one row of lines.
+    """
+    own = F.map_from_entries(F.collect_list(F.struct("y", F.struct("slope", "intercept"))))
+    stations = lines.where(F.col("slope").isNotNull()).groupBy("station").agg(own.alias("lines"))
+    rows = clean.select("reading_id", "station", *(S.nan_to_null(c).alias(c) for pair in ANALYSERS for c in pair))
+    rows = rows.join(stations, "station", "left")
+    out, filled = {}, F.lit(0)
+    for sensor, analyser in ANALYSERS:
+        line = F.try_element_at("lines", F.lit(analyser))
+        guess = F.when(F.col(analyser).isNull(), line["intercept"] + line["slope"] * F.col(sensor))
+        out[f"{analyser}_filled"] = F.coalesce(F.col(analyser), guess)
+        filled = filled + guess.isNotNull().cast("int")
+    return rows.select("reading_id", "station", *(c.alias(name) for name, c in out.items()), filled.alias("filled"))
+
+
+def air_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned reading with its analysers' gaps filled from the sensors; the calibration lines are written."""
+    clean = cleaned(spark, folder)
+    lines = materialize(distributions.grouped_lines(clean, ANALYSERS, "station"), spark, "air-calibration")
+    return fill_gaps(clean, lines)
+
+
+AIR_GAP_FILL_SQL = _CLEANED_READINGS_SQL + ", lines AS (SELECT station, " + ", ".join(f"""
+       CASE WHEN min({x}) FILTER ({y} IS NOT NULL) < max({x}) FILTER ({y} IS NOT NULL) THEN regr_slope({y}, {x}) END AS slope_{y},
+       regr_intercept({y}, {x}) AS intercept_{y}""" for x, y in ANALYSERS) + """
+FROM cleaned GROUP BY station)
+SELECT reading_id, station, """ + ", ".join(f"coalesce({y}, intercept_{y} + slope_{y} * {x}) AS {y}_filled" for x, y in ANALYSERS) + ", " + " + ".join(
+    f"({y} IS NULL AND intercept_{y} + slope_{y} * {x} IS NOT NULL)::INTEGER" for x, y in ANALYSERS) + """ AS filled
+FROM cleaned JOIN lines USING (station)
+"""
+
+
 # ----------------------------------------------------------------- stream
 
 

@@ -8,11 +8,12 @@ to stop fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import divide
 from tessera.operators import relational as R
+from tessera.operators.ranking import ranked
 from tessera.sources.tables import load_table, register_tables
 
 PITCHING_TOTALS = ["GS", "G", "W", "L", "IPouts", "CG", "SHO", "SV"]
@@ -60,14 +61,13 @@ def hof_manager_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def hof_manager_records(spark: SparkSession, folder: str) -> DataFrame:
     """Career wins, losses and win share per inducted manager, ranked best first.
 
-    The ranking runs on the aggregated table (one row per manager).
+    The ranking deals the aggregated table, one row per manager, to many tasks.
     """
     seasons = hof_manager_seasons(spark, folder)
     totals = seasons.groupBy("playerID").agg(F.sum("W").cast("bigint").alias("W"),
                                               F.sum("L").cast("bigint").alias("L"))
     rec = totals.withColumn("win_pct", divide(F.col("W").cast("double"), (F.col("W") + F.col("L")).cast("double")))
-    w = Window.orderBy(F.desc_nulls_last("win_pct"), F.asc("playerID"))
-    return rec.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked(spark, rec, [F.desc_nulls_last("win_pct"), F.asc("playerID")]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def pitching_totals(pitching: DataFrame, hall_of_fame: DataFrame) -> DataFrame:

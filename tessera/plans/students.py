@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import distributions, summaries
+from tessera.operators.resampling import resampled_slopes
 from tessera.sources.tables import load_table
+from tessera.workspace import materialize
 
 NUMERIC = ["age", "absences", "G1", "G2", "G3"]
 
@@ -73,6 +75,24 @@ def student_grade_slope_by_school(spark: SparkSession, folder: str) -> DataFrame
     return distributions.grouped_ols(_students(spark, folder), "G1", "G3", by="school")
 
 
+def student_slope_resampling(spark: SparkSession, folder: str, resamples: int = 5000, seed: int = 44) -> DataFrame:
+    """How sure each school's grade slope is: the spread of the slope over resamples of its students.
+
+    n and slope over the students as given; of the resamples with a slope their number, 2.5 % and 97.5 % quantiles, and
+    the share above 1. Every resample's slope is written, for the histogram.
+    """
+    table = _students(spark, folder)
+    drawn = materialize(resampled_slopes(table, "G1", "G3", "school", resamples, seed), spark, "resampled-slopes")
+    spread = drawn.groupBy("school").agg(
+        F.count(F.lit(1)).alias("resamples"), F.percentile("slope", F.array(F.lit(0.025), F.lit(0.975))).alias("q"),
+        F.avg((F.col("slope") > 1 + 1e-9).cast("double")).alias("p_above_one"),
+    )
+    lines = distributions.grouped_ols(table, "G1", "G3", "school").drop("intercept")
+    return lines.join(spread, "school", "left").select(
+        "school", "n", "slope", F.coalesce("resamples", F.lit(0)).alias("resamples"),
+        F.col("q")[0].alias("low_95"), F.col("q")[1].alias("high_95"), "p_above_one")
+
+
 # Reference SQL for the student jobs, for comparison in tests.
 STUDENT_INTERNET_COUNTS_SQL = """
 SELECT internet, count(*) AS count, CAST(row_number() OVER (ORDER BY count(*) DESC, internet) AS INTEGER) AS rank
