@@ -47,16 +47,17 @@ class Check:
 
 
 def _flagged(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, list[Column], list[Column]]:
-    """``df`` with a struct of its own columns and one flag per check; conditions for unknown values and failures."""
-    row = F.struct("*").alias("_row")
-    out = df.select(row, "*")
-    unknown, failed = [], []
+    """``df``'s rows as a struct ``_row`` with one flag per check; conditions for unknown values and failures."""
+    mark = "_check_"
+    while any(c.startswith(mark) for c in df.columns):
+        mark = f"_{mark}"
+    out, unknown, failed = df.withColumn(f"{mark}row", F.struct("*")), [], []
     for i, check in enumerate(checks):
-        out, flag = check.flag(out, f"_check_{i}"), F.col(f"_check_{i}")
+        out, flag = check.flag(out, f"{mark}{i}"), F.col(f"{mark}{i}")
         missing = check.kind == "missing"
         unknown.append(F.lit(False) if missing else flag.isNull())
         failed.append(flag if missing else F.coalesce(~flag, F.lit(False)))
-    return out.select("_row", *(f"_check_{i}" for i in range(len(checks)))), unknown, failed
+    return out.select(F.col(f"{mark}row").alias("_row"), *(f"{mark}{i}" for i in range(len(checks)))), unknown, failed
 
 
 def run_suite(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check], rejected: str) -> DataFrame:

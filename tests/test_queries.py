@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import air, baseball, catalog, football, house, lineitem, power, students, wine
+from tessera.plans import air, baseball, catalog, deliveries, football, house, lineitem, power, students, wine
 from tests.conftest import duck
 from tests.helpers import same_rows
 
@@ -42,6 +42,8 @@ CASES = [
     (football.game_margin_by_roof, football.GAME_MARGIN_BY_ROOF_SQL),
     (football.game_describe_by_season, football.GAME_DESCRIBE_BY_SEASON_SQL),
     (football.game_margin_pivot, football.GAME_MARGIN_PIVOT_SQL),
+    (air.air_gap_fill, air.AIR_GAP_FILL_SQL),
+    (deliveries.table_check_report, deliveries.TABLE_CHECK_REPORT_SQL),
     (students.student_internet_counts, students.STUDENT_INTERNET_COUNTS_SQL),
     (students.student_crosstab_margins, students.STUDENT_CROSSTAB_MARGINS_SQL),
     (students.student_crosstab_three_way, students.STUDENT_CROSSTAB_THREE_WAY_SQL),
