@@ -35,6 +35,8 @@ BINS = 64
 #: Regions of more texts keep them all before their sets are looked at.
 OUTLINE_ROWS = 2048
 PIVOTS = 8
+#: Tasks that the copies of one text are dealt to.
+SHARES = 32
 #: N-grams that a task holds of one region, and in one cell.
 TASK_GRAMS = 2_000_000
 
@@ -147,9 +149,9 @@ def _similar_texts(spark: SparkSession, docs: DataFrame, size: int, percent: int
 
     texts = docs.select("id", "text").mapInArrow(describe, "id bigint, n_shingles bigint, kind binary, rare array<bigint>, outline binary")
     texts = materialize(texts, spark, "jaccard-texts")
-    # Equal sets are one node, named by their smallest id.
-    kinds = texts.where("n_shingles > 0").groupBy("kind").agg(F.min("id").alias("first"))
-    nodes = texts.join(kinds, "kind").where("id = first")
+    # Equal sets are one node, named by their smallest id. Joins on the id, too, keep the copies of a text in many tasks.
+    kinds = texts.where("n_shingles > 0").groupBy("kind").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    nodes = texts.join(kinds, ["kind", "id"])
     nodes = materialize(nodes.select("id", "n_shingles", "rare", "outline"), spark, "jaccard-nodes")
     grams = nodes.select("id", F.explode("rare").alias("gram"))
     leaders = grams.groupBy("gram").agg(F.min("id").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -168,10 +170,12 @@ def _similar_texts(spark: SparkSession, docs: DataFrame, size: int, percent: int
     wanted = materialize(wanted.mapInArrow(sets, "id bigint, grams array<bigint>"), spark, "jaccard-sets")
     links = link_regions(spark, members, wanted, percent)
     found = connected_components(spark, links)
-    texts = texts.select("id", "n_shingles", "kind").join(kinds, "kind", "left")
-    found = found.select(F.col("id").alias("first"), "component")
-    return texts.join(found, "first", "left").select(
-        "id", "n_shingles", F.coalesce("component", "first", "id").alias("component_id")
+    # Each kind's component goes to its copies, which are dealt to several tasks; a kind of one text, to the task of that text.
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")
+    shares = F.when(F.col("copies") > 1, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(share))
+    named = kinds.join(found, "id", "left").select("kind", F.explode(shares).alias("share"), F.coalesce("component", "id").alias("component_id"))
+    return texts.select("id", "n_shingles", "kind", share.alias("share")).join(named, ["kind", "share"], "left").select(
+        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
