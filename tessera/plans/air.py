@@ -8,7 +8,7 @@ calendar columns; every other job here starts from that cleaned table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -382,6 +382,49 @@ FROM cleaned JOIN lines USING (station)
 """
 
 
+# ----------------------------------------------------------------- outages
+
+
+def outages(clean: DataFrame) -> DataFrame:
+    """Longest runs of moments at which a station's measure has no value.
+
+    A moment is a Date and Time with readings. Runs are found within each month first, where few rows stand together,
+    and then joined across months, where a run is a single row.
+    """
+    at = F.when(S.time_of_day_seconds("Time").isNotNull(), F.concat_ws(" ", F.col("Date").cast("string"), "Time").try_cast("timestamp_ntz"))
+    known = [F.max((~F.coalesce(F.isnan(m), F.lit(False)) & F.col(m).isNotNull()).cast("int")).alias(m) for m in MEASURES]
+    moments = clean.where(F.col("Date").isNotNull()).withColumn("at", at).where(F.col("at").isNotNull()).groupBy("station", "at").agg(*known)
+    rows = moments.select("station", "at", F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("known")) for m in MEASURES))))
+    rows = rows.select("station", "measure", "known", F.substring(F.col("at").cast("string"), 1, 7).alias("month"), F.col("at").alias("started"), F.col("at").alias("last"), F.lit(1).cast("bigint").alias("n"))
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("started")
+        changes = F.coalesce((F.col("known") != F.lag("known").over(order)).cast("int"), F.lit(0))
+        numbered = rows.withColumn("change", changes).withColumn("run", F.sum("change").over(order))
+        return numbered.groupBy(*keys, "run", "known").agg(F.min("started").alias("started"), F.max("last").alias("last"), F.sum("n").alias("n"))
+
+    runs = joined(joined(rows, "station", "measure", "month"), "station", "measure")
+    runs = runs.withColumn("restored", F.lead("started").over(Window.partitionBy("station", "measure").orderBy("started")))
+    return runs.where("known = 0").select("station", "measure", "started", F.col("last").alias("last_missing"), "restored", F.col("n").alias("missing_moments"))
+
+
+def air_sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell in which a station's measure delivered nothing, those still open included."""
+    return outages(cleaned(spark, folder))
+
+
+AIR_SENSOR_OUTAGES_SQL = _CLEANED_READINGS_SQL + ", moments AS (SELECT station, Date + try_strptime(Time, '%H:%M:%S')::TIME AS moment, " + ", ".join(
+    f"count({m}) FILTER (NOT isnan({m})) > 0 AS {m}" for m in MEASURES) + """
+FROM cleaned WHERE Date IS NOT NULL AND try_strptime(Time, '%H:%M:%S') IS NOT NULL GROUP BY ALL),
+long AS (UNPIVOT moments ON """ + ", ".join(MEASURES) + """ INTO NAME measure VALUE known),
+marked AS (SELECT *, count(*) FILTER (known) OVER w AS run, min(CASE WHEN known THEN moment END) OVER
+           (PARTITION BY station, measure ORDER BY moment ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS restored
+           FROM long WINDOW w AS (PARTITION BY station, measure ORDER BY moment))
+SELECT station, measure, min(moment) AS started, max(moment) AS last_missing, any_value(restored) AS restored, count(*) AS missing_moments
+FROM marked WHERE NOT known GROUP BY station, measure, run
+"""
+
+
 # ----------------------------------------------------------------- stream
 
 

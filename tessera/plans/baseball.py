@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import divide
+from tessera.models import logistic
 from tessera.operators import relational as R
 from tessera.operators.ranking import ranked
 from tessera.sources.tables import load_table, register_tables
+from tessera.workspace import materialize
 
 PITCHING_TOTALS = ["GS", "G", "W", "L", "IPouts", "CG", "SHO", "SV"]
 BATTING_TOTALS = ["AB", "R", "H", "HR", "RBI", "BB", "SO"]
@@ -139,6 +141,33 @@ def hof_candidate_careers(spark: SparkSession, folder: str, query: str = CANDIDA
     return spark.sql(query)
 
 
+CAREER_TOTALS = ["bat_H", "bat_HR", "pitch_W", "pitch_SO", "managed_W", "managed_L"]
+
+
+def hof_induction_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """People on the latest ballot by their chance of induction, learned from the careers of earlier candidates.
+
+    A logistic model of "was inducted" on the scaled career totals, with a ridge penalty of 1. People on the latest
+    ballot take no part in it, and those inducted already aren't listed.
+    """
+    ballots = load_table(spark, folder, "hall_of_fame")
+    latest = ballots.agg(F.max("yearid")).first()[0]
+    people = ballots.groupBy("playerID").agg(
+        F.max((F.col("yearid") == F.lit(latest)).cast("int")).alias("now"), F.max((F.col("inducted") == "Y").cast("int")).alias("chosen"))
+    totals = hof_candidate_careers(spark, folder).select("playerID", *(F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in CAREER_TOTALS))
+    people = materialize(people.join(totals, "playerID"), spark, "hof-candidates")
+    earlier, listed = people.where("now = 0"), people.where("now = 1 AND chosen = 0")
+    scales = earlier.agg(F.avg("chosen").alias("share"), *(f(c).alias(f"{name}_{c}") for c in CAREER_TOTALS for name, f in (("mean", F.avg), ("sd", F.stddev_pop)))).first()
+    scaled = [(F.col(c) - scales[f"mean_{c}"]) / scales[f"sd_{c}"] if scales[f"sd_{c}"] else F.lit(0.0) for c in CAREER_TOTALS]
+    if scales["share"] in (None, 0.0, 1.0):
+        chance = F.lit(scales["share"]).cast("double")
+    else:
+        (fit,) = logistic.fit_many(earlier, scaled, F.col("chosen"), None, [logistic.ModelSpec(logistic.ALL_ROWS, 0.0, 1.0)])
+        chance = logistic.probability(scaled, fit)
+    listed = listed.select("playerID", chance.alias("chance"))
+    return ranked(spark, listed, [F.desc_nulls_last("chance"), F.asc("playerID")]).withColumn("rank", F.col("rank").cast("int"))
+
+
 # Reference SQL for the baseball jobs, for comparison in tests.
 HOF_INDUCTEES_SQL = "SELECT playerID, yearid, category FROM hall_of_fame WHERE inducted = 'Y'"
 TEAM_MANAGERS_DISTINCT_SQL = "SELECT DISTINCT playerID FROM managers WHERE teamID = 'PIT'"

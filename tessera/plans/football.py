@@ -8,6 +8,8 @@ pandas-style rule where x/0 is infinity.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,41 @@ def game_margin_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.pivot_stats(games, "HminusAScore", "surface", "roof", stats=("mean", "median", "std"))
 
 
+def solve_ratings(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Home advantage and one rating per team of a season, from home, away, n games and their mean margin.
+
+    Least squares; among equal solutions the ratings with the smallest sum of squares.
+    """
+    teams, at = np.unique(np.concatenate([pairs["home"], pairs["away"]]), return_inverse=True)
+    home, away = np.split(at, 2)
+    games, margin = pairs["n"].to_numpy(float), pairs["margin"].to_numpy(float)
+    sides = np.zeros((len(pairs), len(teams)))
+    sides[np.arange(len(pairs)), home] = 1
+    sides[np.arange(len(pairs)), away] = -1
+    # Taking out the means leaves the ratings alone; the home advantage follows from them.
+    mean_sides, mean = games @ sides / games.sum(), games @ margin / games.sum()
+    root = np.sqrt(games)
+    ratings = np.linalg.lstsq((sides - mean_sides) * root[:, None], (margin - mean) * root, rcond=1e-10)[0]
+    return pd.DataFrame({"season": pairs["season"].iloc[0], "team": teams, "home_advantage": mean - mean_sides @ ratings, "rating": ratings})
+
+
+def game_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's record in every season, beside a rating adjusted for home field and opponents.
+
+    A season reaches one task as a row per pair of teams, however many games they played.
+    """
+    games = load_table(spark, folder, "game_scores").where("homeTeam != awayTeam")
+    games = games.select("season", F.col("homeTeam").alias("home"), F.col("awayTeam").alias("away"), (F.col("HFinal") - F.col("AFinal")).alias("margin"))
+    pairs = games.groupBy("season", "home", "away").agg(F.count("margin").alias("n"), F.avg("margin").alias("margin")).where("n > 0")
+    ratings = pairs.groupBy("season").applyInPandas(solve_ratings, "season int, team string, home_advantage double, rating double")
+    sides = F.array(F.struct(F.col("home").alias("team"), F.col("margin").alias("own")), F.struct(F.col("away").alias("team"), (-F.col("margin")).alias("own")))
+    records = games.select("season", F.inline(sides)).groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("own") > 0).alias("wins"), F.count_if(F.col("own") < 0).alias("losses"),
+        F.count_if(F.col("own") == 0).alias("ties"), F.avg("own").alias("mean_margin"),
+    )
+    return records.join(ratings, ["season", "team"], "left")
+
+
 _QB_FILTER = "position = 'QB' AND season_type = 'REG' AND season BETWEEN 2005 AND 2023"
 _QB_TOTALS = ", ".join(f"sum({m}) AS sum_{m}, avg({m}) AS mean_{m}" for m in PASSING)
 

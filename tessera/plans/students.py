@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import distributions, summaries
+from tessera.operators.association import association_tests
 from tessera.operators.resampling import resampled_slopes
 from tessera.sources.tables import load_table
 from tessera.workspace import materialize
@@ -75,6 +76,12 @@ def student_grade_slope_by_school(spark: SparkSession, folder: str) -> DataFrame
     return distributions.grouped_ols(_students(spark, folder), "G1", "G3", by="school")
 
 
+def student_association_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Which attributes of students go together: every pair of text columns tested for independence."""
+    table = _students(spark, folder)
+    return association_tests(table, [name for name, kind in table.dtypes if kind == "string"])
+
+
 def student_slope_resampling(spark: SparkSession, folder: str, resamples: int = 5000, seed: int = 44) -> DataFrame:
     """How sure each school's grade slope is: the spread of the slope over resamples of its students.
 

@@ -43,6 +43,7 @@ CASES = [
     (football.game_describe_by_season, football.GAME_DESCRIBE_BY_SEASON_SQL),
     (football.game_margin_pivot, football.GAME_MARGIN_PIVOT_SQL),
     (air.air_gap_fill, air.AIR_GAP_FILL_SQL),
+    (air.air_sensor_outages, air.AIR_SENSOR_OUTAGES_SQL),
     (deliveries.table_check_report, deliveries.TABLE_CHECK_REPORT_SQL),
     (students.student_internet_counts, students.STUDENT_INTERNET_COUNTS_SQL),
     (students.student_crosstab_margins, students.STUDENT_CROSSTAB_MARGINS_SQL),
