@@ -150,6 +150,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (days * 86400 + hours * 3600 + minutes * 60).cast("double") + F.extract(F.lit("SECOND"), gap).cast("double")
 
 
+def instant(time: Column | str) -> Column:
+    """A timestamp without time zone as the moment it is in UTC, so that gaps between times stay as they are."""
+    return F.timestamp_seconds(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time))
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of a timestamp's clock hour, as a timestamp without time zone."""
     return F.concat(F.substring(_c(time).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

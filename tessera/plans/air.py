@@ -143,7 +143,7 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     The de-duplication shuffle over the raw feed then runs once, however many
     checks and summaries follow; they read the written Parquet table.
     """
-    return remember(spark, folder, "air_clean", lambda: write_cleaned(spark, folder))
+    return remember(spark, folder, ["air_readings"], "air_clean", lambda: write_cleaned(spark, folder))
 
 
 def write_cleaned(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,7 @@ class Prepared:
 
 def prepare(spark: SparkSession, folder: str, task: str) -> Prepared:
     """The prepared table for ``task``, built once per application and folder."""
-    return remember(spark, folder, f"wine_{task}", lambda: _prepare(spark, folder, task))
+    return remember(spark, folder, ["red_wines", "white_wines"], f"wine_{task}", lambda: _prepare(spark, folder, task))
 
 
 def _prepare(spark: SparkSession, folder: str, task: str) -> Prepared:

@@ -64,6 +64,26 @@ def test_hourly_errors_take_late_rows_and_restarts(spark, sf01, scratch):
     assert same_rows(run().collect(), got.collect(), places=9)
 
 
+def test_labels_that_come_in_time_meet_their_forecasts(spark, odd, scratch):
+    readings = power.read_readings(spark, odd).dropDuplicates(["reading_id"]).where("reading_time < '2022-09-01'").cache()
+    power.fit_best(power.training_rows(readings), 0.1, 0.5).save(f"{scratch}/model")
+    run = lambda ended: power.run_late_labels(spark, f"{scratch}/forecasts", f"{scratch}/meters", f"{scratch}/model", f"{scratch}/out",
+                                              f"{scratch}/checkpoint", ended=ended, max_files_per_trigger=1)
+    months = [("2022-01-01", "2022-03-01"), ("2022-03-01", "2022-05-01"), ("2022-05-01", "2022-07-01"), ("2022-07-01", "2030-01-01")]
+    parts = lambda time, some: [f"{time} >= '{a}' AND {time} < '{b}'" for a, b in some]
+    for some, names, ended in ((months[:2], "ab", False), (months[2:], "cd", True)):
+        _files(readings.select(power.FORECAST_SCHEMA.fieldNames()), f"{scratch}/forecasts", parts("reading_time", some), names)
+        _files(readings.select(power.METER_SCHEMA.fieldNames()), f"{scratch}/meters", parts("ingest_time", some), names)
+        got = run(ended)
+        if not ended:  # forecasts whose time has passed appear while the stream still runs
+            assert 0 < got.where("label IS NULL").count() and got.count() < readings.count()
+    scored = power.score(power.PipelineModel.load(f"{scratch}/model"), readings).withColumn("prediction", S.nan_to_null("prediction"))
+    in_time = S.seconds_between("reading_time", "ingest_time").between(0, 86400)
+    want = scored.select("reading_id", "reading_time", "prediction", F.when(in_time, F.col(power.LABEL)).alias("label"))
+    assert same_rows(got.collect(), want.withColumn("residual", F.col("label") - F.col("prediction")).collect())
+    assert got.where("label IS NULL").count() > 0
+
+
 def test_timed_join_finds_near_pairs_and_forgets_old_rows(spark, scratch):
     start = dt.datetime(2024, 1, 1)
     rows = [(k % 3, k, start + dt.timedelta(minutes=10 * k)) for k in range(300)]
