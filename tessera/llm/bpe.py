@@ -107,18 +107,19 @@ class WordEncoder:
         """Ids of one word, given as byte letters and END."""
         if (out := self._known.get(word)) is not None:
             return out
-        last, apart, sizes = [-1] * (len(word) + 1), self._apart, self.sizes
+        last, apart, sizes, done = [-1] * (len(word) + 1), self._apart, self.sizes, -1
         for at, (token, size) in self._endings.iter(word):
-            at += 1
-            if last[at] >= 0:
+            if at == done:  # this prefix has its last token
                 continue
-            if at == size:
-                last[at] = token
-            elif (left := last[at - size]) >= 0:
+            if start := at + 1 - size:
+                if (left := last[start]) < 0:
+                    continue
                 if (fits := apart.get(pair := left << 20 | token)) is None:
                     fits = apart[pair] = self.stay_apart(self.tokens[left], self.tokens[token])
-                if fits:
-                    last[at] = token
+                if not fits:
+                    continue
+            last[at + 1] = token
+            done = at
         out, at = [], len(word)
         while at:
             out.append(last[at])
