@@ -1,10 +1,10 @@
 """Cross-validated grid search for MLlib estimators, and scoring helpers.
 
 Folds come from a fold column (see :func:`tessera.operators.sampling.assign_folds`),
-so they are repeatable and independent of partitioning. Each fold's training
-rows are cached once and every grid point is fitted on them by a thread pool,
-the same way MLlib's ``CrossValidator`` parallelises; the best point is then
-refitted once on all training rows.
+so they are repeatable and independent of partitioning. The table is cached
+once, and a thread pool fits every grid point on every fold, the same way
+MLlib's ``CrossValidator`` parallelises; the model's own ``transform`` scores
+the rows left out.
 """
 
 from __future__ import annotations
@@ -24,39 +24,37 @@ from tessera.names import col
 
 LOG_LOSS_EPS = 1e-15
 
-# Rows per task for the cached training folds of a grid search.
+# Rows per task while the models of a grid search are fitted.
 ROWS_PER_TASK = 200_000
 
 
 def grid_cv(estimator: Estimator, grid: Sequence[dict[Param, object]], df: DataFrame, fold_col: str,
             evaluator: Evaluator, parallelism: int = 8) -> list[list[float]]:
     """Validation metric of every grid point on every fold: ``scores[point][fold]``."""
-    counts = {r[0]: r[1] for r in df.groupBy(fold_col).count().collect()}
-    folds = sorted(counts)
-    scores = [[0.0] * len(folds) for _ in grid]
-    for fi, f in enumerate(folds):
-        train = sized(df.filter(col(fold_col) != f), sum(counts.values()) - counts[f])
-        valid = sized(df.filter(col(fold_col) == f), counts[f])
-        train.persist(StorageLevel.MEMORY_AND_DISK)
-        valid.persist(StorageLevel.MEMORY_AND_DISK)
-
-        def run(i: int, train=train, valid=valid) -> tuple[int, float]:
-            model = estimator.copy(grid[i]).fit(train)
-            return i, evaluator.evaluate(model.transform(valid))
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for i, metric in pool.map(run, range(len(grid))):
-                scores[i][fi] = metric
-        train.unpersist()
-        valid.unpersist()
-    return scores
-
-
-def sized(df: DataFrame, rows: int) -> DataFrame:
-    """Fewer, fuller partitions for a small cached input, so each of the many
-    short fitting jobs runs few tasks; large inputs keep their partitioning."""
-    want = max(1, -(-rows // ROWS_PER_TASK))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+    rows = arranged(df).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
+
+    def score(job: tuple[dict[Param, object], object]) -> float:
+        params, fold = job
+        model = estimator.copy(params).fit(rows.filter(col(fold_col) != fold))
+        return evaluator.evaluate(model.transform(rows.filter(col(fold_col) == fold)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(score, [(params, fold) for params in grid for fold in folds]))
+    rows.unpersist()
+    return [scores[i:i + len(folds)] for i in range(0, len(scores), len(folds))]
+
+
+def arranged(df: DataFrame) -> DataFrame:
+    """The same rows in partitions and an order that depend on their values alone.
+
+    Forests draw bootstrap samples by partition and position, so a fit on these
+    rows repeats however the input was partitioned. Vectors take no part in the
+    order; they must be derived from the other columns.
+    """
+    keys = [col(name) for name, kind in df.dtypes if kind != "vector"]
+    tasks = max(1, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def pick_best(points: Sequence[tuple], scores: Sequence[float], tie_key: Callable[[tuple], tuple]) -> int:

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,9 @@ from pyspark.sql import types as T
 
 from tessera.models import gram
 from tessera.models import logistic as LG
-from tessera.models.forests import depth_grid_cv as forest_depth_grid_cv
-from tessera.models.trees import depth_leaf_grid_cv
-from tessera.models.selection import accuracy, log_loss, mae, pick_best, positive_probability, rmse, sized
+from tessera.models.selection import (
+    accuracy, arranged, grid_cv, log_loss, mae, pick_best, positive_probability, rmse,
+)
 from tessera.operators.features import Standardizer, interaction_terms, polynomial_terms
 from tessera.operators.relational import union_tagged
 from tessera.operators.sampling import assign_folds, stratified_split
@@ -338,74 +339,76 @@ def tree_regression_results(p: Prepared):
     return p.once("tree_regression_results", lambda: _tree_regression_results(p))
 
 
-def _depth_search(p: Prepared, est, label: str, task: str):
-    """Depth x leaf-size grid from one deep tree per fold and leaf size; best refitted."""
-    data = _assembled(p, TREE_FEATURES)
-    train = data.filter(F.col("split") == "train")
-    scores = depth_leaf_grid_cv(est, train, [p.z(n) for n in TREE_FEATURES], F.col(label), "fold",
-                                TREE_DEPTHS, TREE_LEAVES, task)
-    points = [(d, m) for d in TREE_DEPTHS for m in TREE_LEAVES]
-    means = [float(np.mean(scores[pt])) for pt in points]
-    best = pick_best(points, means, lambda pt: (pt[0], -pt[1]))
-    d, m = points[best]
-    model = est.copy({est.maxDepth: d, est.minInstancesPerNode: m}).fit(train)
-    return points, means, best, model, data
+def _search(p: Prepared, est, names: list[str], points: list[dict], evaluator, simplicity):
+    """Mean validation score of every point, and the best point refitted on all training rows."""
+    data = _assembled(p, names)
+    train = data.filter(F.col("split") == "train").select(
+        *[f"z_{n}" for n in names], est.getLabelCol(), "fold", "features")
+    grid = [{est.getParam(name): value for name, value in point.items()} for point in points]
+    means = [float(np.mean(scores)) for scores in grid_cv(est, grid, train, "fold", evaluator)]
+    best = pick_best(points, means, simplicity)
+    return means, best, est.copy(grid[best]).fit(arranged(train)), data
+
+
+def _tree_points() -> list[dict]:
+    return [{"maxDepth": d, "minInstancesPerNode": m} for d in TREE_DEPTHS for m in TREE_LEAVES]
+
+
+def _tree_simplicity(point: dict) -> tuple:
+    return point["maxDepth"], -point["minInstancesPerNode"]
+
+
+def _tree_table(spark: SparkSession, means: list[float], best: int, score: str) -> DataFrame:
+    return spark.createDataFrame(
+        [(pt["maxDepth"], pt["minInstancesPerNode"], s, i == best)
+         for i, (pt, s) in enumerate(zip(_tree_points(), means))],
+        f"max_depth int, min_leaf int, {score} double, best boolean")
 
 
 def _tree_regression_results(p: Prepared):
     est = DecisionTreeRegressor(featuresCol="features", labelCol="alcohol", seed=SEED)
-    return _depth_search(p, est, "alcohol", "regression")
+    mse = RegressionEvaluator(labelCol="alcohol", metricName="mse")
+    return _search(p, est, TREE_FEATURES, _tree_points(), mse, _tree_simplicity)
 
 
 def wine_alcohol_tree_search(spark: SparkSession, folder: str) -> DataFrame:
     """Regression tree for alcohol tuned on depth and leaf size by 5-fold CV."""
-    points, means, best, _, _ = tree_regression_results(prepare(spark, folder, "regression"))
-    return spark.createDataFrame([(d, m, s, i == best) for i, ((d, m), s) in enumerate(zip(points, means))],
-                                 "max_depth int, min_leaf int, cv_mse double, best boolean")
+    means, best, _, _ = tree_regression_results(prepare(spark, folder, "regression"))
+    return _tree_table(spark, means, best, "cv_mse")
 
 
-def _forest_points():
-    return [(k, d, m) for k in FOREST_MAX_FEATURES for d in FOREST_DEPTHS for m in FOREST_LEAVES]
+def _forest_points() -> list[dict]:
+    return [{"featureSubsetStrategy": str(k), "maxDepth": d, "minInstancesPerNode": m}
+            for k in FOREST_MAX_FEATURES for d in FOREST_DEPTHS for m in FOREST_LEAVES]
 
 
-def _simpler(pt):
-    # Fewer features per split, shallower trees and larger leaves are simpler.
-    k, d, m = pt
-    return (d, k, -m)
+def _forest_simplicity(point: dict) -> tuple:
+    # Shallower trees, fewer features per split and larger leaves are simpler.
+    return point["maxDepth"], int(point["featureSubsetStrategy"]), -point["minInstancesPerNode"]
 
 
-def forest_regression_results(p: Prepared):
-    return p.once("forest_regression_results", lambda: _forest_regression_results(p))
+def _forest_table(spark: SparkSession, means: list[float], best: int, score: str) -> DataFrame:
+    return spark.createDataFrame(
+        [(int(pt["featureSubsetStrategy"]), pt["maxDepth"], pt["minInstancesPerNode"], s, i == best)
+         for i, (pt, s) in enumerate(zip(_forest_points(), means))],
+        f"max_features int, max_depth int, min_leaf int, {score} double, best boolean")
 
 
-def _forest_search(p: Prepared, est, names: list[str], label: str, task: str):
-    """Features-per-split x depth x leaf grid; one deep forest per fold, setting and leaf size."""
-    spark = p.table.sparkSession
-    data = _assembled(p, names)
-    train = data.filter(F.col("split") == "train")
-    scores = forest_depth_grid_cv(spark, est, train, [p.z(n) for n in names], F.col(label), "fold",
-                                  FOREST_DEPTHS, FOREST_LEAVES, FOREST_MAX_FEATURES, task)
-    points = _forest_points()
-    means = [float(np.mean(scores[pt])) for pt in points]
-    best = pick_best(points, means, _simpler)
-    k, d, m = points[best]
-    model = est.copy({est.featureSubsetStrategy: str(k), est.maxDepth: d, est.minInstancesPerNode: m}) \
-        .fit(sized(train, train.count()))
-    return points, means, best, model, data
+def forest_regression_results(p: Prepared):
+    return p.once("forest_regression_results", lambda: _forest_regression_results(p))
 
 
 def _forest_regression_results(p: Prepared):
     est = RandomForestRegressor(featuresCol="features", labelCol="alcohol", numTrees=FOREST_TREES, seed=SEED,
-                               cacheNodeIds=True)
-    return _forest_search(p, est, ALCOHOL_FOREST_FEATURES, "alcohol", "regression")
+                                cacheNodeIds=True)
+    mse = RegressionEvaluator(labelCol="alcohol", metricName="mse")
+    return _search(p, est, ALCOHOL_FOREST_FEATURES, _forest_points(), mse, _forest_simplicity)
 
 
 def wine_alcohol_forest_search(spark: SparkSession, folder: str) -> DataFrame:
     """250-tree regression forest for alcohol tuned on features per split, depth and leaf size."""
-    points, means, best, _, _ = forest_regression_results(prepare(spark, folder, "regression"))
-    return spark.createDataFrame(
-        [(k, d, m, s, i == best) for i, ((k, d, m), s) in enumerate(zip(points, means))],
-        "max_features int, max_depth int, min_leaf int, cv_mse double, best boolean")
+    means, best, _, _ = forest_regression_results(prepare(spark, folder, "regression"))
+    return _forest_table(spark, means, best, "cv_mse")
 
 
 def wine_alcohol_model_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,7 +427,7 @@ def wine_alcohol_model_compare(spark: SparkSession, folder: str) -> DataFrame:
     feats, _, _, _, fit = enet_results(p)
     scores.append(("elastic_net", *_test_scores(p, label, _linear_prediction(feats, fit))))
     for name, results in (("tree", tree_regression_results), ("forest", forest_regression_results)):
-        _, _, _, model, data = results(p)
+        _, _, model, data = results(p)
         pred = model.transform(data.filter(F.col("split") == "test"))
         row = pred.agg(rmse(label, F.col("prediction")).alias("r"), mae(label, F.col("prediction")).alias("m")).first()
         scores.append((name, row["r"], row["m"]))
@@ -543,14 +546,14 @@ def tree_colour_results(p: Prepared):
 
 def _tree_colour_results(p: Prepared):
     est = DecisionTreeClassifier(featuresCol="features", labelCol="type_num", impurity="gini", seed=SEED)
-    return _depth_search(p, est, "type_num", "classification")
+    loss = MulticlassClassificationEvaluator(labelCol=COLOUR_LABEL, metricName="logLoss")
+    return _search(p, est, TREE_FEATURES, _tree_points(), loss, _tree_simplicity)
 
 
 def wine_color_tree_search(spark: SparkSession, folder: str) -> DataFrame:
     """Classification tree for colour tuned on depth and leaf size by 5-fold CV log-loss."""
-    points, means, best, _, _ = tree_colour_results(prepare(spark, folder, "colour"))
-    return spark.createDataFrame([(d, m, s, i == best) for i, ((d, m), s) in enumerate(zip(points, means))],
-                                 "max_depth int, min_leaf int, cv_logloss double, best boolean")
+    means, best, _, _ = tree_colour_results(prepare(spark, folder, "colour"))
+    return _tree_table(spark, means, best, "cv_logloss")
 
 
 def forest_colour_results(p: Prepared):
@@ -559,16 +562,15 @@ def forest_colour_results(p: Prepared):
 
 def _forest_colour_results(p: Prepared):
     est = RandomForestClassifier(featuresCol="features", labelCol="type_num", numTrees=FOREST_TREES, seed=SEED,
-                                 cacheNodeIds=True)
-    return _forest_search(p, est, COLOUR_FOREST_FEATURES, "type_num", "classification")
+                                cacheNodeIds=True)
+    loss = MulticlassClassificationEvaluator(labelCol=COLOUR_LABEL, metricName="logLoss")
+    return _search(p, est, COLOUR_FOREST_FEATURES, _forest_points(), loss, _forest_simplicity)
 
 
 def wine_color_forest_search(spark: SparkSession, folder: str) -> DataFrame:
     """250-tree classification forest for colour tuned by 5-fold CV log-loss."""
-    points, means, best, _, _ = forest_colour_results(prepare(spark, folder, "colour"))
-    return spark.createDataFrame(
-        [(k, d, m, s, i == best) for i, ((k, d, m), s) in enumerate(zip(points, means))],
-        "max_features int, max_depth int, min_leaf int, cv_logloss double, best boolean")
+    means, best, _, _ = forest_colour_results(prepare(spark, folder, "colour"))
+    return _forest_table(spark, means, best, "cv_logloss")
 
 
 def wine_color_probabilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -595,7 +597,7 @@ def wine_color_model_compare(spark: SparkSession, folder: str) -> DataFrame:
         feats, _, _, coef = _penalised_logistic(p, names, cs, ratios)
         scores.append((name, *_colour_test_scores(p, LG.probability(feats, coef))))
     for name, results in (("tree", tree_colour_results), ("forest", forest_colour_results)):
-        _, _, _, model, data = results(p)
+        _, _, model, data = results(p)
         scored = model.transform(data.filter(F.col("split") == "test"))
         prob = positive_probability()
         pred = F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0))
