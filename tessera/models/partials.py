@@ -1,11 +1,11 @@
-"""Two-level combination of per-partition partial results.
+"""Combination of per-partition partial results, a few at a time.
 
 Model fitting needs small dense summaries of the data (cross-product
 matrices, gradients, Hessians). Each task computes its partial summary from
-Arrow batches with NumPy; the partials are combined in Spark in two levels,
-first within a bounded number of groups and then on the driver, so the driver
-receives at most ``REDUCE_GROUPS`` partials per key however many partitions
-the input has. An input of at most that many partitions skips the first level.
+Arrow batches with NumPy. Tasks then merge up to ``FAN_IN`` neighbouring
+partials, level by level, until that many are left for the driver. So neither
+a task nor the driver holds more than ``FAN_IN`` partials of a key, however
+many partitions the input has.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import ship_package
 
-# Number of groups in the first level of the combination.
-REDUCE_GROUPS = 16
+# Partials of one key that are merged in one place.
+FAN_IN = 16
 
 _SCHEMA = T.StructType([
     T.StructField("key", T.LongType()),
@@ -52,7 +53,7 @@ def combine_partials(
             for k, part in per_batch(pdf).items():
                 acc[k] = part if k not in acc else merge(acc[k], part)
         ctx = TaskContext.get()
-        r = (ctx.partitionId() if ctx is not None else 0) % REDUCE_GROUPS
+        r = ctx.partitionId() if ctx is not None else 0
         if acc:
             yield pd.DataFrame({"key": list(acc), "r": [r] * len(acc), "v": [a.tobytes() for a in acc.values()]})
 
@@ -63,12 +64,12 @@ def combine_partials(
             total = part if total is None else merge(total, part)
         return pd.DataFrame({"key": [int(pdf["key"].iloc[0])], "r": [int(pdf["r"].iloc[0])], "v": [total.tobytes()]})
 
-    level1 = data.mapInPandas(partials, _SCHEMA)
-    if data.rdd.getNumPartitions() <= REDUCE_GROUPS:
-        # Few tasks: their partials are already within the driver's bound.
-        reduced = level1
-    else:
-        reduced = level1.groupBy("key", "r").applyInPandas(combine, _SCHEMA)
+    reduced = data.mapInPandas(partials, _SCHEMA)
+    left = data.rdd.getNumPartitions()
+    while left > FAN_IN:
+        neighbours = F.floor(F.col("r") / FAN_IN).cast("int")
+        reduced = reduced.withColumn("r", neighbours).groupBy("key", "r").applyInPandas(combine, _SCHEMA)
+        left = -(-left // FAN_IN)
     out: dict[int, Partial] = {}
     for row in reduced.collect():
         part = np.frombuffer(row["v"], dtype=np.float64).copy()

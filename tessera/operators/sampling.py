@@ -19,13 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.names import col
+from tessera.operators.ranking import ranked
 
 # Target number of rows ranked together in one hash bucket.
 BUCKET_ROWS = 200_000
 
-# Upper bound on the number of strata collected to the driver.
-MAX_STRATA = 10_000
-
 
 def seeded_hash(seed: int, keys: Sequence[Column | str]) -> Column:
     """A 64-bit hash of ``seed`` and the key columns."""
@@ -38,15 +36,6 @@ def unit_hash(seed: int, keys: Sequence[Column | str]) -> Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
-def _stratum_counts(df: DataFrame, strata: Sequence[str]) -> list:
-    if not strata:
-        return [((), df.count())]
-    rows = df.groupBy(*[col(s) for s in strata]).count().limit(MAX_STRATA + 1).collect()
-    if len(rows) > MAX_STRATA:
-        raise ValueError(f"more than {MAX_STRATA} strata")
-    return [(tuple(r[s] for s in strata), r["count"]) for r in rows]
-
-
 def hash_rank(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequence[str] = (),
               rank_col: str = "__rank", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add a 0-based rank of each row by seeded hash of ``keys`` within its stratum.
@@ -57,8 +46,7 @@ def hash_rank(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequence[st
     ``bucket_rows`` rows.
     """
     strata = list(strata)
-    counts = _stratum_counts(df, strata)
-    biggest = max((n for _, n in counts), default=0)
+    biggest = df.groupBy(*[col(s) for s in strata]).count().agg(F.max("count")).first()[0] or 0
     bits = 0 if biggest <= bucket_rows else min(40, math.ceil(math.log2(biggest / bucket_rows)))
     h = seeded_hash(seed, keys)
     withh = df.withColumn("__h", h).withColumn("__b", F.shiftright(F.col("__h"), 64 - bits) if bits else F.lit(0))
@@ -66,8 +54,7 @@ def hash_rank(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequence[st
     order = [F.col("__h")] + [col(k) for k in keys]
     local = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
     if bits == 0:
-        ranked = withh.withColumn(rank_col, local)
-        return ranked.drop("__h", "__b")
+        return withh.withColumn(rank_col, local).drop("__h", "__b")
     sizes = withh.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*[col(s) for s in strata]).orderBy("__b").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -77,42 +64,24 @@ def hash_rank(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequence[st
     for i, s in enumerate(strata):
         same = same & col(s).eqNullSafe(F.col(f"__s{i}"))  # a NULL stratum is a stratum, too
     keyed = withh.join(offsets, same).drop("__ob", *[f"__s{i}" for i in range(len(strata))])
-    ranked = keyed.withColumn(rank_col, F.col("__off") + local)
-    return ranked.drop("__h", "__b", "__off")
+    return keyed.withColumn(rank_col, F.col("__off") + local).drop("__h", "__b", "__off")
 
 
-def quotas(counts: Sequence[tuple[tuple, int]], share: float) -> dict[tuple, int]:
-    """Per-stratum sample sizes summing to ceil(share * total).
+def quotas(df: DataFrame, strata: Sequence[str], share: float) -> DataFrame:
+    """Sample size of each stratum, ``__q``, summing to ceil(share * rows); its values are ``__s0``, ``__s1`` and so on.
 
     Each stratum gets floor(share * n) and the remaining units go to the
     strata with the largest fractional parts, so every stratum is within one
-    of share * n.
+    of share * n. There may be any number of strata.
     """
-    total = sum(n for _, n in counts)
-    target = math.ceil(share * total - 1e-9)
-    base = {k: math.floor(share * n + 1e-9) for k, n in counts}
-    left = target - sum(base.values())
-    order = sorted(counts, key=lambda kn: (-(share * kn[1] - base[kn[0]]), repr(kn[0])))
-    for k, n in order:
-        if left <= 0:
-            break
-        if base[k] < n:
-            base[k] += 1
-            left -= 1
-    return base
-
-
-def _stratum_lookup(strata: Sequence[str], values: dict[tuple, int]) -> Column:
-    if not strata:
-        return F.lit(next(iter(values.values()), 0))
-    expr = None
-    for key, v in values.items():
-        cond = None
-        for s, kv in zip(strata, key):
-            c = col(s).eqNullSafe(F.lit(kv))
-            cond = c if cond is None else cond & c
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return expr.otherwise(F.lit(0)) if expr is not None else F.lit(0)
+    names = [f"__s{i}" for i in range(len(strata))]
+    exact = F.lit(float(share)) * F.count(F.lit(1))
+    sizes = df.groupBy(*[col(s).alias(n) for s, n in zip(strata, names)]).agg(
+        F.count(F.lit(1)).alias("__n"), F.floor(exact + 1e-9).alias("__base"), exact.alias("__exact"))
+    total, given = sizes.agg(F.sum("__n"), F.sum("__base")).first()
+    left = math.ceil(share * (total or 0) - 1e-9) - (given or 0)
+    placed = ranked(df.sparkSession, sizes, [F.desc(F.col("__exact") - F.col("__base")), *map(F.col, names)], "__place")
+    return placed.select(*names, (F.col("__base") + (F.col("__place") <= left).cast("long")).alias("__q"))
 
 
 def stratified_split(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequence[str] = (),
@@ -124,11 +93,14 @@ def stratified_split(df: DataFrame, seed: int, keys: Sequence[str], strata: Sequ
     smallest seeded hashes of ``keys``.
     """
     strata = list(strata)
-    counts = _stratum_counts(df, strata)
-    q = quotas(counts, test_share)
-    ranked = hash_rank(df, seed, keys, strata)
-    is_test = F.col("__rank") < _stratum_lookup(strata, q)
-    return ranked.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop("__rank")
+    rows = hash_rank(df, seed, keys, strata)
+    if strata:
+        same = [col(s).eqNullSafe(F.col(f"__s{i}")) for i, s in enumerate(strata)]
+        rows = rows.join(quotas(df, strata, test_share), same)
+    else:
+        rows = rows.withColumn("__q", F.lit(math.ceil(test_share * df.count() - 1e-9)))
+    side = F.when(F.col("__rank") < F.col("__q"), F.lit("test")).otherwise(F.lit("train"))
+    return rows.withColumn(split_col, side).select(*[col(c) for c in df.columns if c != split_col], split_col)
 
 
 def hash_split(df: DataFrame, seed: int, key: str, test_share: float = 0.2, split_col: str = "split") -> DataFrame:
@@ -147,8 +119,8 @@ def assign_folds(df: DataFrame, k: int, seed: int, keys: Sequence[str], strata:
     With ``strata`` every fold keeps each stratum's share: folds are cut from
     the hash rank inside each stratum.
     """
-    ranked = hash_rank(df, seed, keys, strata)
-    return ranked.withColumn(fold_col, (F.col("__rank") % k).cast("int")).drop("__rank")
+    rows = hash_rank(df, seed, keys, strata)
+    return rows.withColumn(fold_col, (F.col("__rank") % k).cast("int")).drop("__rank")
 
 
 def sample_n(df: DataFrame, n: int, seed: int, keys: Sequence[str]) -> DataFrame:

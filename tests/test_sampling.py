@@ -29,10 +29,20 @@ def test_hash_rank_is_a_permutation_per_stratum_in_every_bucket_layout(spark):
         assert ranks == list(range(n))
 
 
-def test_quotas_sum_to_the_ceiling_and_stay_within_one():
-    q = SP.quotas([(("a",), 163), (("b",), 491), (("c",), 7)], 0.2)
+def test_quotas_sum_to_the_ceiling_and_stay_within_one(spark):
+    sizes = {"a": 163, "b": 491, None: 7}
+    df = spark.createDataFrame([(k,) for k, n in sizes.items() for _ in range(n)], "type string")
+    q = {r["__s0"]: r["__q"] for r in SP.quotas(df, ["type"], 0.2).collect()}
     assert sum(q.values()) == math.ceil(0.2 * 661)
-    assert all(abs(q[k] - 0.2 * n) < 1 for k, n in [(("a",), 163), (("b",), 491), (("c",), 7)])
+    assert all(abs(q[k] - 0.2 * n) < 1 for k, n in sizes.items())
+
+
+def test_split_of_many_strata(spark):
+    df = spark.range(36_000).select("id", (F.col("id") % 12_000).alias("group"))
+    sides = SP.stratified_split(df, 44, ["id"], strata=["group"]).groupBy("group").agg(
+        F.count("*").alias("n"), F.count_if(F.col("split") == "test").alias("test"))
+    n, test, most, groups = sides.agg(F.sum("n"), F.sum("test"), F.max("test"), F.count("*")).first()
+    assert (n, test, most, groups) == (36_000, 7_200, 1, 12_000)
 
 
 def test_stratified_split_is_exact_and_repeatable(spark):
