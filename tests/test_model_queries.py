@@ -146,18 +146,22 @@ def test_lasso_and_elastic_net_meet_optimality(spark, sf01, regression_rows):
         assert _kkt_ok(grad, w, l1, 1e-7)
 
 
-def test_logistic_lasso_meets_optimality(spark, sf01):
-    p = wine.prepare(spark, sf01, "colour")
-    rows = p.train.collect()
-    terms = {r["term"]: r["value"] for r in wine.wine_color_logistic_lasso(spark, sf01).collect()}
-    names = wine.LOGISTIC_LASSO_FEATURES
+@pytest.mark.parametrize("job, names, ratio", [
+    (wine.wine_color_logistic_lasso, wine.LOGISTIC_LASSO_FEATURES, 1.0),
+    (wine.wine_color_logistic_ridge, wine.LOGISTIC_RIDGE_FEATURES, 0.0),
+    (wine.wine_color_logistic_elastic_net, wine.LOGISTIC_ENET_FEATURES, None),
+])
+def test_penalised_logistic_models_meet_optimality(spark, sf01, job, names, ratio):
+    rows = wine.prepare(spark, sf01, "colour").train.collect()
+    terms = {r["term"]: r["value"] for r in job(spark, sf01).collect()}
+    ratio = terms["l1_ratio"] if ratio is None else ratio
     x = np.column_stack([[r[f"z_{n}"] for r in rows] for n in names])
     y = np.array([float(r["type_num"]) for r in rows])
     b = np.array([terms["intercept"], *[terms[n] for n in names]])
     d = np.column_stack([np.ones(len(y)), x])
     grad = d.T @ (1 / (1 + np.exp(-d @ b)) - y)
     assert abs(grad[0]) < 1e-4
-    assert _kkt_ok(grad[1:], b[1:], 1.0 / terms["C"], 1e-4)
+    assert _kkt_ok(grad[1:] + (1 - ratio) / terms["C"] * b[1:], b[1:], ratio / terms["C"], 1e-4)
 
 
 def test_pca_scores_match_numpy(spark, sf01):
