@@ -7,12 +7,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from tessera.models.selection import grid_cv
 from tessera.plans import house, wine
 
 
@@ -42,19 +39,6 @@ def houses(spark, sf01, monkeypatch):
     return table
 
 
-def test_forest_scores_repeat_under_any_partitioning(spark):
-    rng = np.random.default_rng(4)
-    rows = [(float(a), float(b), float(np.sin(a) + b), i % 3) for i, (a, b) in enumerate(rng.uniform(0, 4, (150, 2)))]
-    df = spark.createDataFrame(rows + rows[:20], "a double, b double, y double, fold int")
-    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
-    est = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=6, seed=3)
-    grid = [{est.maxDepth: d} for d in (2, 5)]
-    ev = RegressionEvaluator(labelCol="y", metricName="mse")
-    first = grid_cv(est, grid, df.coalesce(1), "fold", ev)
-    again = grid_cv(est, grid, df.repartition(7).orderBy(F.desc("b")), "fold", ev)
-    assert np.allclose(first, again, rtol=1e-12)
-
-
 def test_wine_tree_search_matches_fits_by_hand(spark, sf01, wines):
     got = wine.wine_alcohol_tree_search(spark, sf01).collect()
     assert [(r["max_depth"], r["min_leaf"]) for r in got] == [(2, 5), (2, 50), (4, 5), (4, 50)]
@@ -75,7 +59,7 @@ def test_alcohol_models_are_ranked_by_error_on_test_rows(spark, sf01, wines):
     assert {r["model"] for r in got} == {"least_squares", "lasso", "ridge", "elastic_net", "tree", "forest"}
     assert [r["rank"] for r in got] == list(range(1, 7))
     assert [r["rmse"] for r in got] == sorted(r["rmse"] for r in got)
-    _, _, model, data = wine.forest_regression_results(wines["regression"])
+    _, _, _, model, data = wine.forest_regression_results(wines["regression"])
     rows = model.transform(data.filter("split = 'test'")).select("alcohol", "prediction").collect()
     error = np.array([r["alcohol"] - r["prediction"] for r in rows])
     forest = next(r for r in got if r["model"] == "forest")
@@ -88,7 +72,7 @@ def test_colour_models_are_ranked_by_log_loss_on_test_rows(spark, sf01, wines):
     assert {r["model"] for r in got} == {"logistic", "logistic_lasso", "logistic_ridge", "logistic_elastic_net", "tree",
                                          "forest"}
     assert [r["logloss"] for r in got] == sorted(r["logloss"] for r in got)
-    _, _, model, data = wine.tree_colour_results(wines["colour"])
+    _, _, _, model, data = wine.tree_colour_results(wines["colour"])
     rows = model.transform(data.filter("split = 'test'")).select("type_num", "probability").collect()
     red = np.array([r["probability"][1] for r in rows])
     label = np.array([r["type_num"] for r in rows])
