@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -10,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tessera.models.forests import depth_grid_cv
+from tessera.models.forests import depth_grid_cv, read_forest
 from tessera.models.selection import grid_cv
 
 DEPTHS = [2, 3, 6]
@@ -50,3 +52,17 @@ def test_classification_forest_depth_search_equals_direct_fits(spark, table):
     est = RandomForestClassifier(featuresCol="features", labelCol="k", numTrees=7, seed=3)
     _compare(spark, table, est, "k", "classification",
              MulticlassClassificationEvaluator(labelCol="k", metricName="logLoss"))
+
+
+def test_a_forest_is_read_without_an_object_for_each_node(spark, table, scratch):
+    est = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=60, maxDepth=12, seed=3)
+    model = est.fit(table)
+    model.write().save(f"{scratch}/forest")
+    read_forest(spark, f"{scratch}/forest")
+    tracemalloc.start()
+    trees = read_forest(spark, f"{scratch}/forest")
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(len(t.left) for t in trees) == model.totalNumNodes
+    assert max(t.depth.max() for t in trees) == max(t.depth for t in model.trees)
+    assert most < 400 * model.totalNumNodes
