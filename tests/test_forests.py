@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tessera.models.forests import depth_grid_cv, read_forest
+from tessera.models.forests import _fits_at_once, depth_grid_cv, read_forest
 from tessera.models.selection import grid_cv
 
 DEPTHS = [2, 3, 6]
@@ -66,3 +66,10 @@ def test_a_forest_is_read_without_an_object_for_each_node(spark, table, scratch)
     assert sum(len(t.left) for t in trees) == model.totalNumNodes
     assert max(t.depth.max() for t in trees) == max(t.depth for t in model.trees)
     assert most < 400 * model.totalNumNodes
+
+
+def test_large_inputs_are_fitted_a_few_at_a_time(spark):
+    slots = spark.sparkContext.defaultParallelism
+    small, large = spark.range(10).coalesce(1), spark.range(0, 1000, 1, slots)
+    assert _fits_at_once(spark, [small], 8) == min(8, slots)
+    assert _fits_at_once(spark, [small, large], 8) == 1
