@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tessera.models.forests import _fits_at_once, depth_grid_cv, read_forest
+from tessera.models.forests import _fits_at_once, _fits_in_heap, depth_grid_cv, read_forest
 from tessera.models.selection import grid_cv
 
 DEPTHS = [2, 3, 6]
@@ -73,3 +73,7 @@ def test_large_inputs_are_fitted_a_few_at_a_time(spark):
     small, large = spark.range(10).coalesce(1), spark.range(0, 1000, 1, slots)
     assert _fits_at_once(spark, [small], 8) == min(8, slots)
     assert _fits_at_once(spark, [small, large], 8) == 1
+
+
+def test_a_small_driver_fits_few_forests_at_once():
+    assert [_fits_in_heap(mb << 20) for mb in (100, 750, 8192)] == [1, 2, 32]
