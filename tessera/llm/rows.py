@@ -26,3 +26,17 @@ def one_row_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
     return materialize(docs.dropDuplicates(["doc_id"]), spark, "single-rows")
+
+
+def join_few(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """`docs` with the columns of `found`, both with `row`, for the rows that are in it, and null for the others.
+
+    One bit per row, sent to every task, tells which rows those are. Only they are shuffled to meet their
+    match; the others, with their texts, stay where they are read.
+    """
+    block, place = F.shiftright("row", 6), F.col("row").bitwiseAND(63).cast("int")
+    marks = found.groupBy(block.alias("block")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("marks"))
+    marked = docs.withColumn("block", block).join(F.broadcast(marks), "block", "left")
+    has = F.coalesce(F.getbit("marks", place) == 1, F.lit(False))
+    rest = marked.where(~has).drop("block", "marks")
+    return marked.where(has).drop("block", "marks").join(found, "row").unionByName(rest, allowMissingColumns=True)

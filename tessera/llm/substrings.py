@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import numbered_rows
+from tessera.llm.rows import join_few, numbered_rows
 from tessera.llm.words import TextBlock, mix, text_blocks
 from tessera.session import ship_package
 from tessera.sources.tables import load_table
@@ -106,7 +106,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 20,
         found = repeated_spans(spark, docs.select("row", "doc.text"), least_words)
         return found.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
-    docs = docs.join(settle(spark, "repeated-passages", spans), "row", "left")
+    docs = join_few(docs, settle(spark, "repeated-passages", spans))
     whole, cut = F.col("doc.text"), F.col("removed").isNotNull()
     start = lambda k: F.when(k > 0, F.col("removed")[k - 1]["end"]).otherwise(0)
     end = lambda k: F.when(k < F.size("removed"), F.get("removed", k)["start"]).otherwise(F.octet_length(whole))

@@ -127,3 +127,18 @@ def test_vectors_of_any_length_have_neighbours(spark):
         got = [(r["query_id"], r["rank"], r["id"]) for r in nearest_neighbours(spark, table, F.lit(True)).orderBy("query_id", "rank").collect()]
         want = want or got
         assert len(got) == 40 and got == want
+
+
+def test_texts_without_repeats_are_not_shuffled(spark):
+    texts = [" ".join(f"w{i if i % 10 else 0}x{k}" for k in range(60)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).localCheckpoint()
+    before = {r[0]: r[1] for r in docs.select("doc_id", F.spark_partition_id()).collect()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more passages than can be sent to every task
+    try:
+        got = remove_repeats(spark, docs).select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r["doc_id"] for r in got if r["removed"]) == list(range(10, 200, 10))
+    assert all(r["text"] == texts[r["doc_id"]] for r in got if not r["removed"]) and len(got) == 200
+    assert len({(before[r["doc_id"]], r["part"]) for r in got if not r["removed"]}) == 4
