@@ -104,10 +104,12 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
     Re-sent records are exact copies of the original row, so removing
     identical rows keeps every reading once. That plans as a hash aggregation
-    on the whole row, partial on each partition, with no sort; keeping the
-    first row per id would need sort-based aggregation for the text columns.
+    on the whole row, with no sort; keeping the first row per id would need
+    sort-based aggregation for the text columns. Few rows are copies, so they
+    are brought together first: a search for copies in each input partition
+    would hold nearly all its rows, spill them and remove next to nothing.
     """
-    return clean_columns(raw.distinct())
+    return clean_columns(raw.repartition("reading_id", "station", "Date", "Time").distinct())
 
 
 def month_rank(month_name_col) -> F.Column:

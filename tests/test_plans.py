@@ -34,3 +34,9 @@ def test_leaderboard_pushes_filters_and_prunes_columns(spark, sf01, capsys):
 def test_station_means_aggregate_partially_before_the_shuffle(spark, sf01, capsys):
     plan = _plan(air.air_station_month_means(spark, sf01), capsys)
     assert "partial_avg" in plan or "partial_count" in plan
+
+
+def test_copies_are_sought_after_the_shuffle(spark, sf01, capsys):
+    text = _plan(air.clean_readings(air.read_raw(spark, sf01)), capsys)
+    operators = [word for line in text.split("\n\n")[0].splitlines() for word in ("HashAggregate", "Exchange", "Scan") if word in line]
+    assert operators == ["HashAggregate", "HashAggregate", "Exchange", "Scan"]
