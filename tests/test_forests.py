@@ -10,6 +10,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tessera.models.forests import _fits_at_once, _fits_in_heap, depth_grid_cv, read_forest
@@ -54,6 +55,15 @@ def test_classification_forest_depth_search_equals_direct_fits(spark, table):
              MulticlassClassificationEvaluator(labelCol="k", metricName="logLoss"))
 
 
+def test_classification_forests_score_rows_in_a_session_that_has_observed_metrics(spark, table):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    est = RandomForestClassifier(featuresCol="features", labelCol="k", numTrees=2, seed=3)
+    scores = grid_cv(est, [{est.maxDepth: 2}], table, "fold", MulticlassClassificationEvaluator(labelCol="k", metricName="logLoss"))
+    assert all(s > 0 for s in scores[0])
+
+
 def test_a_forest_is_read_without_an_object_for_each_node(spark, table, scratch):
     est = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=60, maxDepth=12, seed=3)
     model = est.fit(table)
