@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.files import read_bytes, tokenizer_file
 from tessera.llm.kept import kept
-from tessera.llm.pieces import PieceTable, gather, sums
+from tessera.llm.pieces import HashedPieces, gather, sums
 from tessera.llm.words import byte_ranges, distinct, text_blocks
 from tessera.session import ship_package
 from tessera.sources.tables import load_table
@@ -37,7 +38,9 @@ NEVER = 1 << 60
 MOST_PAIRS = 250_000
 MOST_WORDS = 150_000
 #: Ids decoded at once; a longer text is decoded alone, whole.
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 16
+#: Bytes of text whose ids and decoded texts are handed on together.
+PART_BYTES = 1 << 18
 
 
 def byte_letters() -> list[str]:
@@ -78,17 +81,15 @@ class WordEncoder:
         self._edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self._apart: dict[int, bool] = {}
         self._known: dict[str, list[int]] = {}
-        self.table = PieceTable(lambda runs: map(self.encode_run, runs))
+        self.table = HashedPieces(lambda runs: map(self.encode_run, runs))
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """What stands at one end of a token while it grows, each with the rank of the merge that takes it in."""
         key = token, side
         if key not in self._edges:
             steps = [(token, NEVER)]
-            while token in self.halves:
-                parts = self.halves[token]
-                token = parts[side]
-                steps.append((token, self.rank[parts]))
+            if parts := self.halves.get(token):  # from there on, the steps are those of the part, and shared with it
+                steps += [(parts[side], self.rank[parts]), *self._edge(parts[side], side)[1:]]
             self._edges[key] = steps
         return self._edges[key]
 
@@ -156,7 +157,7 @@ class WordEncoder:
             hashes = block.word_hashes()
             shown, like = distinct(hashes)
             data, starts, ends = block.data.tobytes(), block.starts[shown].tolist(), block.ends[shown].tolist()
-            numbers = self.table.numbers(hashes[shown].tolist(), lambda i: data[starts[i] : ends[i]])[like]
+            numbers = self.table.numbers(hashes[shown], lambda i: data[starts[i] : ends[i]])[like]
             lengths = self.table.lengths[numbers]
             ids.append(gather(self.table.ids, self.table.starts[numbers], lengths))
             counts.append(sums(lengths, block.word_counts))
@@ -216,27 +217,31 @@ def bpe_decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
-def bpe_round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """Token ids of a text column and what they decode to, as struct<ids, decoded>; each text is encoded once."""
-    ship_package(spark)
-    content = spark.sparkContext.broadcast(read_bytes(spark, vocabulary))
+def round_trip(batch: pa.RecordBatch, content: bytes) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, with `ids` and `decoded` filled in from `text`, about PART_BYTES of text at a time.
 
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        with kept(("encoder", hash(content.value)), lambda: WordEncoder(content.value)) as encoder:
-            ids = encoder.encode(texts)
-        with kept(("decoder", hash(content.value)), lambda: Decoder(content.value)) as decoder:
-            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
-
-    return F.arrow_udf(there_and_back, "ids array<int>, decoded string")(text)
+    Ids and decoded texts of a whole batch would take several times the memory of its texts.
+    """
+    text, ids, decoded = map(batch.schema.names.index, ("text", "ids", "decoded"))
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    for a, b in byte_ranges(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), PART_BYTES):
+        columns = batch.slice(a, b - a).columns
+        with kept(("encoder", hash(content)), lambda: WordEncoder(content)) as encoder:
+            columns[ids] = encoder.encode(columns[text])
+        with kept(("decoder", hash(content)), lambda: Decoder(content)) as decoder:
+            columns[decoded] = decoder.decode(columns[ids])
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Documents with their token ids and what those decode to, in columns `ids` and `decoded`.
 
-    Columns of those names are replaced.
+    Columns of those names are replaced. Each text is encoded once.
     """
-    trip = bpe_round_trip(spark, F.col("text"), vocabulary or tokenizer_file("word_bpe_49k.json"))
-    return docs.withColumns({"ids": trip["ids"], "decoded": trip["decoded"]})
+    ship_package(spark)
+    content = spark.sparkContext.broadcast(read_bytes(spark, vocabulary or tokenizer_file("word_bpe_49k.json")))
+    rows = docs.withColumns({"ids": F.lit(None).cast("array<int>"), "decoded": F.lit(None).cast("string")})
+    return rows.mapInArrow(lambda batches: (part for b in batches for part in round_trip(b, content.value)), rows.schema)
 
 
 def document_token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -31,20 +31,12 @@ class PieceTable:
         self.ids = np.zeros(4096, np.int32)
         self._used = 0
 
-    def numbers(self, keys: list, piece: Callable[[int], object] | None = None) -> np.ndarray:
-        """The number of each key's piece; new pieces are encoded together. Numbers hold until the next call.
-
-        The keys are the pieces themselves, or distinct keys, with `piece` giving the piece of the i-th.
-        """
+    def numbers(self, pieces: list) -> np.ndarray:
+        """The number of each piece; new pieces are encoded together. Numbers hold until the next call."""
         if len(self._numbers) > MOST_PIECES or self._characters > MOST_CHARACTERS:
             self._clear()
-        if piece is None:
-            fresh = pieces = list(set(keys).difference(self._numbers))
-        else:
-            new = [i for i, key in enumerate(keys) if key not in self._numbers]
-            fresh, pieces = [keys[i] for i in new], [piece(i) for i in new]
-        if fresh:
-            encoded = list(self._encode(pieces))
+        if fresh := list(set(pieces).difference(self._numbers)):
+            encoded = list(self._encode(fresh))
             first, n = len(self._numbers), len(fresh)
             lengths = np.fromiter(map(len, encoded), np.int64, n)
             flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
@@ -56,8 +48,53 @@ class PieceTable:
             self.ids[self._used : self._used + len(flat)] = flat
             self._used += len(flat)
             self._numbers.update(zip(fresh, range(first, first + n)))
-            self._characters += sum(map(len, pieces))
-        return np.fromiter(map(self._numbers.__getitem__, keys), np.int64, len(keys))
+            self._characters += sum(map(len, fresh))
+        return np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
+
+
+class HashedPieces:
+    """A PieceTable whose pieces are known by 64-bit hashes.
+
+    The hashes stand in a sorted array, which takes a small part of the memory of as many Python objects.
+    """
+
+    def __init__(self, encode: Callable[[list], Iterable[Sequence[int]]]):
+        self._encode = encode
+        self._clear()
+
+    def _clear(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)
+        self._places = np.zeros(0, np.int32)
+        self.lengths = np.zeros(0, np.int32)
+        self.starts = np.zeros(0, np.int32)
+        self.ids = np.zeros(4096, np.int32)
+        self._used = 0
+
+    def numbers(self, hashes: np.ndarray, piece: Callable[[int], object]) -> np.ndarray:
+        """The number of each hash's piece, for distinct hashes in order; `piece` gives the piece of the i-th.
+
+        New pieces are encoded together. Numbers hold until the next call.
+        """
+        if len(self._hashes) > MOST_PIECES or self.ids.nbytes > MOST_CHARACTERS:
+            self._clear()
+        at = np.searchsorted(self._hashes, hashes)
+        known = at < len(self._hashes)
+        known[known] = self._hashes[at[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            encoded = list(self._encode([piece(i) for i in new.tolist()]))
+            lengths = np.fromiter(map(len, encoded), np.int32, len(new))
+            used = self._used + int(lengths.sum())
+            self.ids = _grown(self.ids, used)
+            self.ids[self._used : used] = np.fromiter(chain.from_iterable(encoded), np.int32, used - self._used)
+            first = len(self._hashes)
+            self.starts = np.concatenate([self.starts, (self._used + np.cumsum(lengths) - lengths).astype(np.int32)])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self._places = np.insert(self._places, at[new], np.arange(first, first + len(new), dtype=np.int32))
+            self._hashes = np.insert(self._hashes, at[new], hashes[new])
+            self._used = used
+            at = np.searchsorted(self._hashes, hashes)
+        return self._places[at]
 
 
 def _grown(array: np.ndarray, size: int) -> np.ndarray:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.bpe import bpe_decode, encode_documents
+from tessera.llm.bpe import bpe_decode, encode_documents, round_trip
 from tessera.llm.files import tokenizer_file
 from tessera.llm.token_counts import token_count
 
@@ -32,6 +33,22 @@ def test_ids_and_decoded_text_match_the_library(spark):
         assert row["decoded"] == library.decode(want, skip_special_tokens=False)
 
 
+def test_a_batch_is_encoded_a_few_texts_at_a_time():
+    path = tokenizer_file("word_bpe_49k.json")
+    texts = pa.array([f"{'some words ' * 20_000}{i}" if i % 4 else None for i in range(40)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.nulls(40), pa.nulls(40)], ["text", "ids", "decoded"])
+    library = Tokenizer.from_file(path)
+    with open(path, "rb") as f:
+        content = f.read()
+    before, rows = pa.total_allocated_bytes(), 0
+    for part in round_trip(batch, content):
+        assert pa.total_allocated_bytes() - before < batch.nbytes
+        for text, ids in zip(part["text"].to_pylist(), part["ids"].to_pylist()):
+            assert len(ids) == (40_000 + len(library.encode(text[-2:]).ids) if text else 0)
+        rows += part.num_rows
+    assert rows == 40
+
+
 def test_unknown_and_null_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(1, None), (2, [-1, 10**6]), (3, [])], "k int, ids array<int>")
     got = rows.select(bpe_decode(spark, F.col("ids"), tokenizer_file("word_bpe_49k.json")).alias("t")).collect()
